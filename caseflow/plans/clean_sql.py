@@ -15,71 +15,71 @@ from caseflow.rules import (
 )
 
 
-def _q(s: str) -> str:
+def sql_q(s: str) -> str:
     return "'" + s.replace("'", "''") + "'"
 
 
-_TOKENS = ", ".join(_q(t) for t in MISSING_TOKENS)
-_WS = _q(WHITE_SPACE)
+SQL_TOKENS = ", ".join(sql_q(t) for t in MISSING_TOKENS)
+SQL_WS = sql_q(WHITE_SPACE)
 
 
-def _tok(c: str) -> str:
-    return f"CASE WHEN {c} IN ({_TOKENS}) THEN NULL ELSE {c} END"
+def sql_tok(c: str) -> str:
+    return f"CASE WHEN {c} IN ({SQL_TOKENS}) THEN NULL ELSE {c} END"
 
 
-def _strip(c: str) -> str:
-    return f"trim({c}, {_WS})"
+def sql_strip(c: str) -> str:
+    return f"trim({c}, {SQL_WS})"
 
 
-def _strip_null(c: str) -> str:
-    return f"nullif({_strip(c)}, '')"
+def sql_strip_null(c: str) -> str:
+    return f"nullif({sql_strip(c)}, '')"
 
 
-def _dec(c: str) -> str:
-    s = _strip(c)
-    return f"CASE WHEN regexp_matches({s}, {_q(DECIMAL_PATTERN)}) THEN TRY_CAST({s} AS DOUBLE) END"
+def sql_dec(c: str) -> str:
+    s = sql_strip(c)
+    return f"CASE WHEN regexp_matches({s}, {sql_q(DECIMAL_PATTERN)}) THEN TRY_CAST({s} AS DOUBLE) END"
 
 
-def _id(c: str) -> str:
-    s = _strip(c)
+def sql_id(c: str) -> str:
+    s = sql_strip(c)
     whole = f"regexp_extract({s}, '^([+-]?[0-9]*)\\.[0-9]*$', 1)"
     value = (
-        f"CASE WHEN regexp_matches({s}, {_q(INTEGER_PATTERN)}) THEN TRY_CAST({s} AS BIGINT) "
+        f"CASE WHEN regexp_matches({s}, {sql_q(INTEGER_PATTERN)}) THEN TRY_CAST({s} AS BIGINT) "
         f"WHEN regexp_matches({s}, '^[+-]?[0-9]*\\.[0-9]*$') "
         f"THEN TRY_CAST(CASE WHEN {whole} IN ('', '+', '-') THEN '0' ELSE {whole} END AS BIGINT) "
-        f"WHEN regexp_matches({s}, {_q(DECIMAL_PATTERN)}) AND abs(TRY_CAST({s} AS DOUBLE)) < 9.2e18 "
+        f"WHEN regexp_matches({s}, {sql_q(DECIMAL_PATTERN)}) AND abs(TRY_CAST({s} AS DOUBLE)) < 9.2e18 "
         f"THEN CAST(trunc(TRY_CAST({s} AS DOUBLE)) AS BIGINT) END"
     )
-    return f"CASE WHEN regexp_matches({s}, {_q(DECIMAL_PATTERN)}) AND ({value}) >= 1 THEN ({value}) END"
+    return f"CASE WHEN regexp_matches({s}, {sql_q(DECIMAL_PATTERN)}) AND ({value}) >= 1 THEN ({value}) END"
 
 
-def _ts(c: str) -> str:
-    s = _strip(c)
+def sql_ts(c: str) -> str:
+    s = sql_strip(c)
     return (
-        f"CASE WHEN regexp_matches({s}, {_q(DATE_ONLY)}) THEN try_strptime({s}, '%Y-%m-%d') "
-        f"WHEN regexp_matches({s}, {_q(DATE_TIME)}) THEN try_strptime({s}, '%Y-%m-%d %H:%M:%S') END"
+        f"CASE WHEN regexp_matches({s}, {sql_q(DATE_ONLY)}) THEN try_strptime({s}, '%Y-%m-%d') "
+        f"WHEN regexp_matches({s}, {sql_q(DATE_TIME)}) THEN try_strptime({s}, '%Y-%m-%d %H:%M:%S') END"
     )
 
 
-def _title(c: str) -> str:
+def sql_title(c: str) -> str:
     return (
         f"array_to_string(list_transform(regexp_extract_all({c}, '(\\p{{L}}+|\\P{{L}}+)'), "
         f"lambda x: CASE WHEN regexp_matches(x, '^\\p{{L}}') THEN upper(x[1]) || lower(x[2:]) ELSE x END), '')"
     )
 
 
-def _category(c: str, f: str) -> str:
+def sql_category(c: str, f: str) -> str:
     lookup = {label.lower(): label for label in ALLOWED_LABELS[f]}
     lookup.update(SYNONYMS.get(f, {}))
-    k = f"lower({_strip(c)})"
-    whens = " ".join(f"WHEN {k} = {_q(a)} THEN {_q(b)}" for a, b in sorted(lookup.items()))
-    return f"CASE WHEN {c} IS NULL THEN NULL {whens} ELSE {_title(_strip(c))} END"
+    k = f"lower({sql_strip(c)})"
+    whens = " ".join(f"WHEN {k} = {sql_q(a)} THEN {sql_q(b)}" for a, b in sorted(lookup.items()))
+    return f"CASE WHEN {c} IS NULL THEN NULL {whens} ELSE {sql_title(sql_strip(c))} END"
 
 
-def _flag(c: str) -> str:
-    k = f"lower({_strip(c)})"
-    yes = ", ".join(_q(v) for v in FLAG_YES)
-    no = ", ".join(_q(v) for v in FLAG_NO)
+def sql_flag(c: str) -> str:
+    k = f"lower({sql_strip(c)})"
+    yes = ", ".join(sql_q(v) for v in FLAG_YES)
+    no = ", ".join(sql_q(v) for v in FLAG_NO)
     return f"CASE WHEN {k} IN ({yes}) THEN 'Yes' WHEN {k} IN ({no}) THEN 'No' END"
 
 
@@ -89,22 +89,22 @@ def _std_select() -> str:
         if f == "ticket_id":
             cols.append("ticket_id")
         elif f in MEASURE_RANGES:
-            cols.append(f"{_dec(f)} AS {f}")
+            cols.append(f"{sql_dec(f)} AS {f}")
         elif f == "ticket_created_date":
-            cols.append(f"{_ts(f)} AS {f}")
+            cols.append(f"{sql_ts(f)} AS {f}")
         elif f == "ticket_resolved_date":
             cols.append(
-                f"CASE WHEN {_ts('ticket_created_date')} IS NOT NULL AND {_ts(f)} < {_ts('ticket_created_date')} "
-                f"THEN NULL ELSE {_ts(f)} END AS {f}")
+                f"CASE WHEN {sql_ts('ticket_created_date')} IS NOT NULL AND {sql_ts(f)} < {sql_ts('ticket_created_date')} "
+                f"THEN NULL ELSE {sql_ts(f)} END AS {f}")
         elif f == "customer_email":
             cols.append(
-                f"CASE WHEN regexp_full_match({_strip(f)}, {_q(EMAIL_PATTERN)}) THEN {_strip_null(f)} END AS {f}")
+                f"CASE WHEN regexp_full_match({sql_strip(f)}, {sql_q(EMAIL_PATTERN)}) THEN {sql_strip_null(f)} END AS {f}")
         elif f in ("escalated", "sla_breached"):
-            cols.append(f"{_flag(f)} AS {f}")
+            cols.append(f"{sql_flag(f)} AS {f}")
         elif f in ALLOWED_LABELS:
-            cols.append(f"{_strip_null(_category(f, f))} AS {f}")
+            cols.append(f"{sql_strip_null(sql_category(f, f))} AS {f}")
         else:
-            cols.append(f"{_strip_null(f)} AS {f}")
+            cols.append(f"{sql_strip_null(f)} AS {f}")
     return ",\n    ".join(cols)
 
 
@@ -119,7 +119,7 @@ def _clip_select() -> str:
     return ", ".join(cols)
 
 
-def _fence_select() -> str:
+def fence_select() -> str:
     parts = []
     for f, (lo, hi) in MEASURE_RANGES.items():
         q1 = f"quantile_cont({f}, 0.25)"
@@ -131,15 +131,15 @@ def _fence_select() -> str:
 
 TOKENS_SQL = (
     "SELECT line_no, batch_no, received_at, "
-    + ", ".join(f"{_tok(f)} AS {f}" for f in TICKET_FIELDS)
+    + ", ".join(f"{sql_tok(f)} AS {f}" for f in TICKET_FIELDS)
     + " FROM tickets_raw"
 )
 
 CLEAN_TICKETS_SQL = f"""
 WITH tok AS ({TOKENS_SQL}),
 valid AS (
-  SELECT * REPLACE ({_id('ticket_id')} AS ticket_id) FROM tok
-  WHERE ticket_id IS NOT NULL AND ({_id('ticket_id')}) IS NOT NULL
+  SELECT * REPLACE ({sql_id('ticket_id')} AS ticket_id) FROM tok
+  WHERE ticket_id IS NOT NULL AND ({sql_id('ticket_id')}) IS NOT NULL
 ),
 retained AS (
   SELECT * FROM valid
@@ -148,6 +148,6 @@ retained AS (
 s AS (SELECT line_no,
     {_std_select()}
   FROM retained),
-fz AS (SELECT {_fence_select()} FROM s)
+fz AS (SELECT {fence_select()} FROM s)
 SELECT {_clip_select()} FROM s, fz
 """

@@ -106,10 +106,15 @@ def run_clean_job(raw: DataFrame, out_dir: str, rules: CleaningRules = DEFAULT_R
 _RUNS: dict = {}
 
 
+def input_tag(tables_dir: str) -> str:
+    """Short stable name for an input folder, used to place job outputs."""
+    return hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:12]
+
+
 def clean_outputs(spark: SparkSession, tables_dir: str) -> dict:
     """Paths of the cleaning job's outputs for the raw load in `tables_dir`,
     running the job once per session and input folder."""
-    tag = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:12]
+    tag = input_tag(tables_dir)
     memo = (spark.sparkContext.applicationId, tag)
     if memo not in _RUNS:
         out_dir = job_path(spark, "clean_tickets", tag)
