@@ -328,3 +328,253 @@ UNION ALL
 SELECT f.model, f.target, 'weighted avg', sum(prec * na) / sum(na), sum(rec * na) / sum(na), sum(f1 * na) / sum(na),
   any_value(t.n) FROM f JOIN t USING (model, target) GROUP BY f.model, f.target
 """
+
+
+# --- two-target triage models -------------------------------------------------------
+
+@dataclass
+class TriageModels:
+    """Fitted triage service: vocabulary with idf, and per target a boosted
+    one-vs-rest model with its sorted label order."""
+
+    tfidf: X.TfidfModel
+    models: dict
+    labels: dict
+
+
+def triage_rows(cleaned: DataFrame, seed: int = 42) -> DataFrame:
+    """Tickets with description, category and priority, with one hold-out
+    stratified by category."""
+    rows = cleaned.filter(F.col("issue_description").isNotNull() & F.col("category").isNotNull()
+                          & F.col("priority").isNotNull()).select(
+        "ticket_id", "issue_description", "category", "priority")
+    return P.stratified_split(rows.withColumn("label", F.col("category")), label="label", seed=seed).drop("label")
+
+
+def fit_triage(cleaned: DataFrame, preset: M.BoostingPreset = M.SERVING_BOOSTING) -> tuple[TriageModels, DataFrame]:
+    """Fit the vocabulary and weights on training rows only, then one boosted
+    model per target on the shared TF-IDF features. Returns the models and the
+    persisted feature frame (ticket_id, is_test, category, priority, features)."""
+    serving = X.serving_preset()
+    rows = cut_lineage(triage_rows(cleaned).withColumn("terms", X.terms_column("issue_description", serving)))
+    tfidf = X.fit_tfidf(rows.filter(~F.col("is_test")), "ticket_id", "terms", serving.min_df, serving.max_terms)
+    feats = cut_lineage(tfidf.transform(rows, "terms", "features").select(
+        "ticket_id", "is_test", "category", "priority", "features"))
+    models, labels = {}, {}
+    for t in TARGETS:
+        lab, coded = _label_codes(feats.withColumn("label", F.col(t)))
+        models[t] = M.boosted_trees(preset).fit(coded.filter(~F.col("is_test")))
+        labels[t] = lab
+    return TriageModels(tfidf, models, labels), feats
+
+
+def predict_triage(tm: TriageModels, df: DataFrame, text_col: str, key: str) -> DataFrame:
+    """(key, category, priority) predicted for each row of `df`."""
+    feats = tm.tfidf.transform(df.select(key, X.terms_column(text_col, X.serving_preset()).alias("terms")),
+                               "terms", "features")
+    out = feats.select(key, "features")
+    for t in TARGETS:
+        mapping = F.create_map(*[x for i, lab in enumerate(tm.labels[t]) for x in (F.lit(float(i)), F.lit(lab))])
+        out = tm.models[t].transform(out).withColumn(t, F.element_at(mapping, F.col("prediction"))).drop(
+            "prediction")
+    return out.select(key, *TARGETS)
+
+
+_TRIAGE: dict = {}
+
+
+def triage_models(spark: SparkSession, tables_dir: str) -> tuple[TriageModels, DataFrame]:
+    memo = (spark.sparkContext.applicationId, input_tag(tables_dir))
+    if memo not in _TRIAGE:
+        _TRIAGE[memo] = fit_triage(cleaned_tickets(spark, tables_dir))
+    return _TRIAGE[memo]
+
+
+def triage_predictions(tm: TriageModels, feats: DataFrame) -> DataFrame:
+    """Prediction rows (model, ticket_id, target, actual, predicted) on the test rows."""
+    test = feats.filter(F.col("is_test"))
+    parts = []
+    for t in TARGETS:
+        mapping = F.create_map(*[x for i, lab in enumerate(tm.labels[t]) for x in (F.lit(float(i)), F.lit(lab))])
+        pred = tm.models[t].transform(test.select("ticket_id", "features", F.col(t).alias("actual")))
+        parts.append(pred.select(F.lit("triage_boosted_trees").alias("model"), "ticket_id", F.lit(t).alias("target"),
+                                 "actual", F.element_at(mapping, F.col("prediction")).alias("predicted")))
+    return parts[0].unionByName(parts[1])
+
+
+def save_triage(spark: SparkSession, tm: TriageModels, path: str) -> None:
+    """Both models, the vocabulary with idf and the label orders."""
+    for t in TARGETS:
+        tm.models[t].save(os.path.join(path, f"{t}_model"))
+        spark.createDataFrame([(lab, i) for i, lab in enumerate(tm.labels[t])], "label string, code int") \
+            .write.mode("overwrite").parquet(os.path.join(path, f"{t}_labels"))
+    tm.tfidf.vocabulary_frame(spark).write.mode("overwrite").parquet(os.path.join(path, "vocabulary"))
+    spark.createDataFrame([(tm.tfidf.n_docs,)], "n_docs bigint").write.mode("overwrite").parquet(
+        os.path.join(path, "vocabulary_docs"))
+
+
+TRIAGE_COMPONENTS = ("category_model", "priority_model", "vocabulary", "category_labels", "priority_labels")
+
+
+def triage_components_present(spark: SparkSession, path: str) -> dict:
+    present = {}
+    for c in TRIAGE_COMPONENTS:
+        try:
+            spark.read.parquet(os.path.join(path, c)) if not c.endswith("_model") else \
+                spark.read.parquet(os.path.join(path, c, "class_0000", "data"))
+            present[c] = True
+        except Exception:
+            present[c] = False
+    return present
+
+
+def load_triage(spark: SparkSession, path: str) -> TriageModels:
+    """Reload saved triage models; fails naming every missing component."""
+    present = triage_components_present(spark, path)
+    missing = [c for c, ok in present.items() if not ok]
+    if missing:
+        raise FileNotFoundError(f"missing triage model component(s): {', '.join(missing)}")
+    vocab = spark.read.parquet(os.path.join(path, "vocabulary")).orderBy("term_index").collect()
+    n_docs = spark.read.parquet(os.path.join(path, "vocabulary_docs")).first()["n_docs"]
+    tfidf = X.TfidfModel([r["term"] for r in vocab], [r["idf"] for r in vocab], n_docs)
+    models, labels = {}, {}
+    for t in TARGETS:
+        labs = spark.read.parquet(os.path.join(path, f"{t}_labels")).orderBy("code").collect()
+        labels[t] = [r["label"] for r in labs]
+        models[t] = M.BoostedOneVsRestModel.load(os.path.join(path, f"{t}_model"), len(labels[t]))
+    return TriageModels(tfidf, models, labels)
+
+
+def train_triage_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per target: training and test rows, accuracy and macro F1 on the test
+    rows. The models, vocabulary, label orders and per-class report are saved."""
+    tm, feats = triage_models(spark, tables_dir)
+    path = job_path(spark, "triage_models", input_tag(tables_dir))
+    save_triage(spark, tm, path)
+    preds = cut_lineage(triage_predictions(tm, feats))
+    MT.classification_report(preds).write.mode("overwrite").parquet(os.path.join(path, "classification_report"))
+    counts = feats.groupBy().agg(F.count_if(~F.col("is_test")).alias("train_rows"),
+                                 F.count_if(F.col("is_test")).alias("test_rows")).first()
+    acc = MT.accuracy(preds).join(MT.macro_f1(preds), ["model", "target"])
+    return acc.select("target", F.lit(counts["train_rows"]).cast("long").alias("train_rows"),
+                      F.lit(counts["test_rows"]).cast("long").alias("test_rows"), "accuracy", "macro_f1")
+
+
+def reload_triage_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Save the triage models, reload them and compare test predictions."""
+    tm, feats = triage_models(spark, tables_dir)
+    path = job_path(spark, "triage_models_reload", input_tag(tables_dir))
+    save_triage(spark, tm, path)
+    present = triage_components_present(spark, path)
+    reloaded = load_triage(spark, path)
+    before = triage_predictions(tm, feats).select("ticket_id", "target", F.col("predicted").alias("a"))
+    after = triage_predictions(reloaded, feats).select("ticket_id", "target", F.col("predicted").alias("b"))
+    diff = before.join(after, ["ticket_id", "target"], "full_outer").filter(~F.col("a").eqNullSafe(F.col("b")))
+    per_target = {r["target"]: r["n"] for r in diff.groupBy("target").agg(F.count(F.lit(1)).alias("n")).collect()}
+    rows = []
+    for c in TRIAGE_COMPONENTS:
+        t = c.split("_")[0]
+        rows.append((c, present[c], int(per_target.get(t, 0)) if c.endswith("_model") else 0))
+    return spark.createDataFrame(rows, "component string, present boolean, mismatches bigint")
+
+
+def triage_help_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Verdict per distinct request; category and priority for accepted ones."""
+    from caseflow.operators import gate as G
+    from caseflow.plans.retrieval_jobs import distinct_requests
+    from caseflow.session import read_table
+    tm, _ = triage_models(spark, tables_dir)
+    req = distinct_requests(spark, tables_dir).select("request_id", "text")
+    verdict = G.verdicts(req, read_table(spark, tables_dir, "lexicon"))
+    accepted = req.join(verdict.filter(F.col("verdict") == "accepted"), "request_id", "left_semi")
+    preds = predict_triage(tm, accepted, "text", "request_id")
+    return verdict.join(preds, "request_id", "left").select("request_id", "verdict", *TARGETS)
+
+
+# --- tabular recipes ----------------------------------------------------------------
+
+TREE_CATEGORICAL = ("product", "status", "channel", "region", "customer_gender", "subscription_type",
+                    "escalated", "sla_breached", "operating_system", "browser", "payment_method", "language",
+                    "preferred_contact_time", "customer_segment")
+TABULAR_EXCLUDED = ("customer_name", "customer_email", "ticket_id", "ticket_created_date", "issue_description",
+                    "resolution_notes", "category", "priority")
+
+
+def _encoder_stages(categorical: list, numeric: list):
+    from pyspark.ml.feature import OneHotEncoder, StringIndexer
+    idx = [f"_i_{c}" for c in categorical]
+    vec = [f"_o_{c}" for c in categorical]
+    stages = []
+    if categorical:
+        stages.append(StringIndexer(inputCols=categorical, outputCols=idx, stringOrderType="alphabetAsc",
+                                    handleInvalid="keep"))
+        stages.append(OneHotEncoder(inputCols=idx, outputCols=vec, dropLast=True, handleInvalid="keep"))
+    stages.append(VectorAssembler(inputCols=[*vec, *numeric], outputCol="features", handleInvalid="keep"))
+    return stages
+
+
+def fit_tabular_recipe(rows: DataFrame, recipe: str, target: str, path: str) -> DataFrame:
+    """Fit one recipe for one target on its training rows (preprocessing
+    included), save it under `path`, and return test prediction rows."""
+    from pyspark.ml import Pipeline
+    train = rows.filter(~F.col("is_test"))
+    if recipe == "decision_tree":
+        categorical, numeric = list(TREE_CATEGORICAL), list(MEASURE_FIELDS)
+        fills = {c: "missing" for c in categorical}
+        medians = P.fit_medians(train, numeric)
+        prepared = P.fill_values(P.fill_values(rows, fills), medians)
+        scaler = P.fit_scaler(prepared.filter(~F.col("is_test")), numeric)
+        prepared = P.apply_scaler(prepared, scaler)
+        params = {**{f"median:{k}": v for k, v in medians.items()},
+                  **{f"mean:{k}": v[0] for k, v in scaler.items()}, **{f"scale:{k}": v[1] for k, v in scaler.items()}}
+        learner = M.decision_tree(depth=15)
+    else:
+        cols = [c for c in rows.columns if c not in TABULAR_EXCLUDED and c not in ("is_test", "label")]
+        kinds = P.low_cardinality(rows.select(*cols), cols).filter("selected").collect()
+        numeric = [r["column_name"] for r in kinds if r["kind"] == "numeric"]
+        categorical = [r["column_name"] for r in kinds if r["kind"] == "categorical"
+                       and dict(rows.dtypes)[r["column_name"]] == "string"]
+        medians = P.fit_medians(train, numeric)
+        modes = P.fit_modes(train, categorical)
+        prepared = P.fill_values(P.fill_values(rows, modes), medians)
+        params = {**{f"median:{k}": v for k, v in medians.items()}, **{f"mode:{k}": v for k, v in modes.items()}}
+        learner = None
+    labels, coded = _label_codes(prepared)
+    encoder = Pipeline(stages=_encoder_stages(categorical, numeric)).fit(coded.filter(~F.col("is_test")))
+    feats = cut_lineage(encoder.transform(coded).select("ticket_id", "is_test", "label", "label_index", "features"))
+    if learner is None:
+        model = M.boosted_trees(M.SERVING_BOOSTING).fit(feats.filter(~F.col("is_test")))
+        model.save(os.path.join(path, "model"))
+    else:
+        model = learner.fit(feats.filter(~F.col("is_test")))
+        model.write().overwrite().save(os.path.join(path, "model"))
+    encoder.write().overwrite().save(os.path.join(path, "encoder"))
+    spark = rows.sparkSession
+    spark.createDataFrame([(k, None if v is None else str(v)) for k, v in params.items()],
+                          "name string, value string").write.mode("overwrite").parquet(os.path.join(path, "params"))
+    spark.createDataFrame([(lab, i) for i, lab in enumerate(labels)], "label string, code int") \
+        .write.mode("overwrite").parquet(os.path.join(path, "labels"))
+    pred = model.transform(feats.filter(F.col("is_test")))
+    return _decode(pred, labels, target, recipe)
+
+
+def train_tabular_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Test accuracy and macro F1 of the tree and boosted tabular recipes per
+    target; each fitted recipe and its per-class report are saved."""
+    cleaned = cleaned_tickets(spark, tables_dir).filter(
+        F.col("category").isNotNull() & F.col("priority").isNotNull())
+    base = job_path(spark, "tabular_models", input_tag(tables_dir))
+    preds = []
+    for t in TARGETS:
+        labelled = cleaned.withColumn("label", F.col(t))
+        tree_rows = cut_lineage(P.hash_split(labelled))
+        preds.append(fit_tabular_recipe(tree_rows, "decision_tree", t, os.path.join(base, "decision_tree", t)))
+        boost_rows = cut_lineage(P.stratified_split(labelled))
+        preds.append(fit_tabular_recipe(boost_rows, "boosted_trees", t, os.path.join(base, "boosted_trees", t)))
+    allp = preds[0]
+    for p in preds[1:]:
+        allp = allp.unionByName(p)
+    allp = cut_lineage(allp)
+    MT.classification_report(allp).write.mode("overwrite").parquet(os.path.join(base, "classification_report"))
+    out = MT.accuracy(allp).join(MT.macro_f1(allp), ["model", "target"])
+    return out.select(F.col("model").alias("recipe"), "target", "accuracy", "macro_f1")
