@@ -3,6 +3,8 @@ same Parquet tables."""
 
 from __future__ import annotations
 
+import datetime
+import decimal
 import glob
 import math
 import os
@@ -23,6 +25,10 @@ def duck(tables_dir: str, sql: str) -> pd.DataFrame:
 def _norm(v):
     if v is None:
         return None
+    if isinstance(v, decimal.Decimal):
+        v = float(v)
+    if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
+        return datetime.datetime(v.year, v.month, v.day)
     if isinstance(v, float):
         if math.isnan(v):
             return None
