@@ -96,13 +96,23 @@ def run_clean_job(raw: DataFrame, out_dir: str, rules: CleaningRules = DEFAULT_R
     """Clean `raw` and write `cleaned`, `rejected` and `report` Parquet tables
     under `out_dir`, replacing earlier output. Returns the three paths."""
     result = clean_ticket_load(raw, rules, fences)
-    paths = {name: os.path.join(out_dir, name) for name in ("cleaned", "rejected", "report")}
+    paths = {name: os.path.join(out_dir, name) for name in ("cleaned", "rejected", "report", "fences")}
     output_frame(result.cleaned, rules).write.mode("overwrite").parquet(paths["cleaned"])
     result.rejected.write.mode("overwrite").parquet(paths["rejected"])
     result.report.write.mode("overwrite").parquet(paths["report"])
+    save_fences(raw.sparkSession, result.fences, paths["fences"])
     return paths
 
 
+def save_fences(spark: SparkSession, fences: dict, path: str) -> None:
+    spark.createDataFrame([(f, float(lo), float(hi)) for f, (lo, hi) in fences.items()],
+                          "field string, lo double, hi double").write.mode("overwrite").parquet(path)
+
+
+def load_fences(spark: SparkSession, path: str) -> dict:
+    return {r["field"]: (r["lo"], r["hi"]) for r in spark.read.parquet(path).collect()}
+
+
 _RUNS: dict = {}
 
 

@@ -578,3 +578,21 @@ def train_tabular_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     MT.classification_report(allp).write.mode("overwrite").parquet(os.path.join(base, "classification_report"))
     out = MT.accuracy(allp).join(MT.macro_f1(allp), ["model", "target"])
     return out.select(F.col("model").alias("recipe"), "target", "accuracy", "macro_f1")
+
+
+def assemble_feature_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The learners' input per ticket and target: one sparse vector holding the
+    TF-IDF weights followed by the encoded metadata, given as its length and
+    the indices and values of its non-zero entries."""
+    from pyspark.ml.functions import vector_to_array
+    parts = []
+    for t in TARGETS:
+        tf = shared_features(spark, tables_dir, t)
+        dense = vector_to_array("features")
+        nz = F.filter(F.transform(dense, lambda v, i: F.struct(i.alias("i"), v.alias("v"))), lambda s: s["v"] != 0)
+        parts.append(tf.frame.select(
+            "ticket_id", F.lit(t).alias("target"), "is_test",
+            F.lit(tf.n_features).alias("n_features"),
+            F.transform(nz, lambda s: s["i"]).alias("indices"),
+            F.transform(nz, lambda s: s["v"]).alias("values")))
+    return parts[0].unionByName(parts[1])
