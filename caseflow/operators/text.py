@@ -27,10 +27,10 @@ def english_stop_words() -> list[str]:
 
 
 def remove_stop_words(tokens: Column | str, stop_words: list[str]) -> Column:
-    """Tokens that are not stop words, in order; NULL stays NULL."""
-    stops = F.array(*[F.lit(w) for w in sorted(set(stop_words))])
-    t = col_(tokens)
-    return F.filter(t, lambda x: ~F.array_contains(stops, x))
+    """Tokens that are not stop words, in order; NULL stays NULL. The words form
+    one constant map, so each token is a single lookup."""
+    stops = F.create_map(*[v for w in sorted(set(stop_words)) for v in (F.lit(w), F.lit(True))])
+    return F.filter(col_(tokens), lambda x: F.element_at(stops, x).isNull())
 
 
 def bigrams(tokens: Column | str) -> Column:
@@ -41,12 +41,6 @@ def bigrams(tokens: Column | str) -> Column:
     return F.when(t.isNull(), F.lit(None)).when(n >= 2, pairs).otherwise(F.array().cast("array<string>"))
 
 
-def ngram_terms(tokens: Column | str, stop_words: list[str] | None, bigram: bool = True) -> Column:
-    """Tokens without stop words, followed by bigrams of the remaining tokens."""
-    kept = col_(tokens) if not stop_words else remove_stop_words(tokens, stop_words)
-    return F.concat(kept, bigrams(kept)) if bigram else kept
-
-
 @dataclass(frozen=True)
 class TextPreset:
     """How documents become terms and how many terms are kept."""
@@ -68,9 +62,16 @@ def comparison_preset() -> TextPreset:
     return TextPreset(stop_words=None, bigrams=False, min_df=1, max_terms=3000, normalize=True)
 
 
-def terms_column(text: Column | str, preset: TextPreset) -> Column:
-    t = normalize_text(text) if preset.normalize else col_(text)
-    return ngram_terms(word_tokens(t), list(preset.stop_words) if preset.stop_words else None, preset.bigrams)
+def with_terms(df: DataFrame, text: str, preset: TextPreset, out: str = "terms") -> DataFrame:
+    """Adds the preset's terms of `text` as `out`. The kept tokens are their own
+    projection, so the stop-word filter runs once per row even though the
+    bigrams read them several times."""
+    t = normalize_text(text) if preset.normalize else F.col(text)
+    stops = list(preset.stop_words) if preset.stop_words else None
+    kept = word_tokens(t) if not stops else remove_stop_words(word_tokens(t), stops)
+    df = df.withColumn("_kept", kept)
+    terms = F.concat(F.col("_kept"), bigrams("_kept")) if preset.bigrams else F.col("_kept")
+    return df.withColumn(out, terms).drop("_kept")
 
 
 def term_counts(docs: DataFrame, doc_id: str, terms: str) -> DataFrame:
@@ -91,6 +92,7 @@ def fit_vocabulary(docs: DataFrame, doc_id: str, terms: str, min_df: int = 2,
     documents. The kept terms are bounded by `max_terms`, so they are collected
     and rebuilt as a small table that later joins can broadcast."""
     spark = docs.sparkSession
+    docs = docs.select(doc_id, terms).persist()
     n_docs = docs.count()
     stats = (
         term_counts(docs, doc_id, terms)
@@ -98,6 +100,7 @@ def fit_vocabulary(docs: DataFrame, doc_id: str, terms: str, min_df: int = 2,
         .filter(F.col("doc_freq") >= min_df)
     )
     top = stats.orderBy(F.desc("total_count"), F.asc("term")).limit(max_terms).collect()
+    docs.unpersist()
     rows = sorted((r["term"], int(r["doc_freq"]), int(r["total_count"])) for r in top)
     vocab = spark.createDataFrame(
         [(t, i, d, c) for i, (t, d, c) in enumerate(rows)],

@@ -67,7 +67,7 @@ def text_metadata_features(cleaned: DataFrame, target: str, preset: X.TextPreset
 
     terms = X.TextPreset(stop_words=preset.stop_words, bigrams=preset.bigrams, min_df=preset.min_df,
                          max_terms=preset.max_terms, normalize=False)
-    rows = rows.withColumn("terms", X.terms_column("clean_text", terms))
+    rows = X.with_terms(rows, "clean_text", terms)
     train = rows.filter(~F.col("is_test"))
     tfidf = X.fit_tfidf(train, "ticket_id", "terms", terms.min_df, terms.max_terms)
 
@@ -356,7 +356,7 @@ def fit_triage(cleaned: DataFrame, preset: M.BoostingPreset = M.SERVING_BOOSTING
     model per target on the shared TF-IDF features. Returns the models and the
     persisted feature frame (ticket_id, is_test, category, priority, features)."""
     serving = X.serving_preset()
-    rows = cut_lineage(triage_rows(cleaned).withColumn("terms", X.terms_column("issue_description", serving)))
+    rows = cut_lineage(X.with_terms(triage_rows(cleaned), "issue_description", serving))
     tfidf = X.fit_tfidf(rows.filter(~F.col("is_test")), "ticket_id", "terms", serving.min_df, serving.max_terms)
     feats = cut_lineage(tfidf.transform(rows, "terms", "features").select(
         "ticket_id", "is_test", "category", "priority", "features"))
@@ -370,8 +370,8 @@ def fit_triage(cleaned: DataFrame, preset: M.BoostingPreset = M.SERVING_BOOSTING
 
 def predict_triage(tm: TriageModels, df: DataFrame, text_col: str, key: str) -> DataFrame:
     """(key, category, priority) predicted for each row of `df`."""
-    feats = tm.tfidf.transform(df.select(key, X.terms_column(text_col, X.serving_preset()).alias("terms")),
-                               "terms", "features")
+    feats = tm.tfidf.transform(X.with_terms(df.select(key, text_col), text_col, X.serving_preset()).select(
+        key, "terms"), "terms", "features")
     out = feats.select(key, "features")
     for t in TARGETS:
         mapping = F.create_map(*[x for i, lab in enumerate(tm.labels[t]) for x in (F.lit(float(i)), F.lit(lab))])
