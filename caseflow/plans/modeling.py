@@ -174,10 +174,26 @@ def fit_and_predict(tf: TargetFeatures, name: str) -> tuple[DataFrame, float, ob
     return _decode(pred, tf.labels, tf.target, name), fitted.seconds, fitted.model
 
 
+_FITS: dict = {}
+
+
+def fitted_predictions(spark: SparkSession, tables_dir: str, target: str, name: str) -> tuple[DataFrame, float]:
+    """Test predictions and fit seconds of one learner on one target's shared
+    features, fitted once per session and written to the work folder."""
+    memo = (spark.sparkContext.applicationId, input_tag(tables_dir), target, name)
+    if memo not in _FITS:
+        pred, seconds, _ = fit_and_predict(shared_features(spark, tables_dir, target), name)
+        path = job_path(spark, "predictions", input_tag(tables_dir), target, name)
+        pred.write.mode("overwrite").parquet(path)
+        _FITS[memo] = (path, seconds)
+    path, seconds = _FITS[memo]
+    return spark.read.parquet(path), seconds
+
+
 def predictions(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     parts = []
     for t in TARGETS:
-        pred, _, _ = fit_and_predict(shared_features(spark, tables_dir, t), name)
+        pred, _ = fitted_predictions(spark, tables_dir, t, name)
         parts.append(pred)
     return parts[0].unionByName(parts[1]).select("ticket_id", "target", "actual", "predicted")
 
@@ -217,9 +233,8 @@ def compare_ticket_classifiers(spark: SparkSession, tables_dir: str, models=COMP
     rows = []
     preds = []
     for t in TARGETS:
-        tf = shared_features(spark, tables_dir, t)
         for name in models:
-            pred, seconds, _ = fit_and_predict(tf, name)
+            pred, seconds = fitted_predictions(spark, tables_dir, t, name)
             preds.append(pred)
             rows.append((t, name, float(seconds)))
     allp = preds[0]
