@@ -2,9 +2,9 @@
 smoothed idf and unit-length TF-IDF, in long form (ticket, term, weight) and in
 vector form for MLlib.
 
-Fitting the vocabulary is two partial-aggregated shuffles over (document, term)
-pairs; applying it is a broadcast join against the vocabulary, whose size is
-bounded by `max_terms`."""
+Fitting the vocabulary is one partially aggregated shuffle keyed by term;
+applying it is a broadcast join against the vocabulary, whose size is bounded
+by `max_terms`, inside one hash partitioning of the documents."""
 
 from __future__ import annotations
 
@@ -12,7 +12,7 @@ import math
 from dataclasses import dataclass
 from importlib import resources
 
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer, StopWordsRemover
 from pyspark.ml.linalg import DenseVector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -63,25 +63,32 @@ def comparison_preset() -> TextPreset:
 
 
 def with_terms(df: DataFrame, text: str, preset: TextPreset, out: str = "terms") -> DataFrame:
-    """Adds the preset's terms of `text` as `out`. The kept tokens are their own
-    projection, so the stop-word filter runs once per row even though the
-    bigrams read them several times."""
+    """Adds the preset's terms of `text` as `out`. Stop words are removed by
+    MLlib's StopWordsRemover (a hash-set lookup per token); the kept tokens are
+    their own projection, so the bigrams read them without recomputing."""
     t = normalize_text(text) if preset.normalize else F.col(text)
-    stops = list(preset.stop_words) if preset.stop_words else None
-    kept = word_tokens(t) if not stops else remove_stop_words(word_tokens(t), stops)
-    df = df.withColumn("_kept", kept)
+    df = df.withColumn("_tok", word_tokens(t))
+    if preset.stop_words:
+        remover = StopWordsRemover(inputCol="_tok_in", outputCol="_kept", stopWords=list(preset.stop_words),
+                                   caseSensitive=True)
+        df = remover.transform(df.withColumn("_tok_in", F.coalesce("_tok", F.array().cast("array<string>"))))
+        df = df.withColumn("_kept", F.when(F.col("_tok").isNotNull(), F.col("_kept"))).drop("_tok_in")
+    else:
+        df = df.withColumn("_kept", F.col("_tok"))
     terms = F.concat(F.col("_kept"), bigrams("_kept")) if preset.bigrams else F.col("_kept")
-    return df.withColumn(out, terms).drop("_kept")
+    return df.withColumn(out, terms).drop("_kept", "_tok")
 
 
-def term_counts(docs: DataFrame, doc_id: str, terms: str) -> DataFrame:
-    """(doc_id, term, tf): occurrences of each term in each document. The explode
-    and the partial aggregate run in the same task, so only one row per
-    (document, term) crosses the shuffle."""
-    return (
-        docs.select(F.col(doc_id), F.explode(F.col(terms)).alias("term"))
-        .groupBy(doc_id, "term").agg(F.count(F.lit(1)).alias("tf"))
-    )
+def term_stats(docs: DataFrame, terms: str) -> DataFrame:
+    """(term, doc_freq, total_count) in one partially aggregated shuffle: each
+    document contributes its terms (counting occurrences) and its distinct
+    terms (counting documents) as one exploded array."""
+    occ = F.transform(F.col(terms), lambda t: F.struct(t.alias("term"), F.lit(1).alias("n"), F.lit(0).alias("d")))
+    dis = F.transform(F.array_distinct(F.col(terms)),
+                      lambda t: F.struct(t.alias("term"), F.lit(0).alias("n"), F.lit(1).alias("d")))
+    pairs = docs.select(F.explode(F.concat(occ, dis)).alias("p"))
+    return pairs.groupBy(F.col("p.term").alias("term")).agg(
+        F.sum("p.d").cast("long").alias("doc_freq"), F.sum("p.n").cast("long").alias("total_count"))
 
 
 def fit_vocabulary(docs: DataFrame, doc_id: str, terms: str, min_df: int = 2,
@@ -94,11 +101,7 @@ def fit_vocabulary(docs: DataFrame, doc_id: str, terms: str, min_df: int = 2,
     spark = docs.sparkSession
     docs = docs.select(doc_id, terms).persist()
     n_docs = docs.count()
-    stats = (
-        term_counts(docs, doc_id, terms)
-        .groupBy("term").agg(F.count(F.lit(1)).alias("doc_freq"), F.sum("tf").alias("total_count"))
-        .filter(F.col("doc_freq") >= min_df)
-    )
+    stats = term_stats(docs, terms).filter(F.col("doc_freq") >= min_df)
     top = stats.orderBy(F.desc("total_count"), F.asc("term")).limit(max_terms).collect()
     docs.unpersist()
     rows = sorted((r["term"], int(r["doc_freq"]), int(r["total_count"])) for r in top)
@@ -116,8 +119,10 @@ def with_idf(vocab: DataFrame, n_docs: int) -> DataFrame:
 
 def tfidf_long(docs: DataFrame, doc_id: str, terms: str, vocab_idf: DataFrame) -> DataFrame:
     """(doc_id, term, weight): count x idf over vocabulary terms, divided by the
-    document's L2 norm. The vocabulary (bounded by max_terms) is broadcast, so
-    out-of-vocabulary terms are dropped before the shuffle."""
+    document's L2 norm. When `docs` arrive hash-partitioned by id (see
+    `partition_docs`), the term counts and the per-document norm run inside that
+    partitioning with no further shuffle; the vocabulary (bounded by max_terms)
+    is broadcast."""
     idf = F.broadcast(vocab_idf.select("term", "idf"))
     exploded = docs.select(F.col(doc_id), F.explode(F.col(terms)).alias("term")).join(idf, "term")
     raw = exploded.groupBy(doc_id, "term").agg((F.count(F.lit(1)) * F.first("idf")).alias("raw"))
@@ -125,6 +130,13 @@ def tfidf_long(docs: DataFrame, doc_id: str, terms: str, vocab_idf: DataFrame) -
     return raw.select(F.col(doc_id), "term", (F.col("raw") / norm).alias("weight"))
 
 
+def partition_docs(df: DataFrame, doc_id: str) -> DataFrame:
+    """Hash-partition documents by id before the CPU-heavy term extraction: it
+    spreads the work over all cores even when the source has few files, and
+    later per-document steps reuse the partitioning."""
+    return df.repartition(doc_id)
+
+
 @dataclass
 class TfidfModel:
     """Fitted vocabulary and idf weights, in term-index order."""
