@@ -68,13 +68,14 @@ def raw_load_counts(tokens: DataFrame, rules: CleaningRules = DEFAULT_RULES) ->
     )
 
 
-def build_quality_report(counts: DataFrame, firsts: DataFrame, flagged: DataFrame,
+def build_quality_report(counts: DataFrame, flagged: DataFrame,
                          rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
-    """Long-form report (metric, column_name, value) of one cleaning run."""
+    """Long-form report (metric, column_name, value) of one cleaning run. The
+    duplicates are the valid lines that were not retained, so no extra pass
+    over the keys is needed."""
     spark = flagged.sparkSession
     flags = [c for c in flagged.columns if c.startswith(FLAG_PREFIX)]
     raw = counts.first().asDict()
-    dup = firsts.agg(F.sum("later_copies").alias("d")).first()["d"] or 0
     sums = flagged.agg(F.count(F.lit(1)).alias("_retained"),
                        *[F.sum(F.col(c)).alias(c) for c in flags]).first().asDict()
     retained = sums.pop("_retained")
@@ -85,6 +86,7 @@ def build_quality_report(counts: DataFrame, firsts: DataFrame, flagged: DataFram
         return [(k[len(prefix):], v) for k, v in sums.items() if k.startswith(prefix)]
 
     lines = raw["lines"]
+    dup = lines - raw["null_keys"] - raw["invalid_ids"] - retained
     n_fields = len(rules.fields)
     missing = [(f, raw[f"missing__{f}"]) for f in rules.fields if f"missing__{f}" in raw]
     total_missing = sum(v for _, v in missing)

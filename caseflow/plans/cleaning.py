@@ -22,7 +22,7 @@ from caseflow.functions.values import parse_positive_id
 from caseflow.operators import cleaning as C
 from caseflow.operators.quality import build_quality_report, raw_load_counts
 from caseflow.rules import DEFAULT_RULES, CleaningRules
-from caseflow.session import cut_lineage, job_path, read_table
+from caseflow.session import cut_lineage, job_path, read_table, spread
 
 
 @dataclass
@@ -62,7 +62,7 @@ def clean_ticket_load(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES,
     given. The cleaned frame keeps the flag columns until `finish` drops them."""
     C.require_columns(raw, [rules.key, *rules.order_columns])
     line = rules.line_column
-    tokens = C.null_missing_tokens(raw, rules.fields)
+    tokens = C.null_missing_tokens(spread(raw), rules.fields)
     keyed = classify_keys(tokens, rules)
     valid = keyed.filter(F.col("_reason").isNull()).withColumn(rules.key, F.col("_key"))
     firsts = C.first_line_per_key(valid.select(rules.key, *rules.order_columns),
@@ -83,7 +83,7 @@ def clean_ticket_load(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES,
         fences = C.fit_fences(staged, rules.measure_ranges)
     clipped = C.clip_outliers(staged, fences)
     counts = raw_load_counts(keyed, rules)
-    report = build_quality_report(counts, firsts, clipped, rules)
+    report = build_quality_report(counts, clipped, rules)
     return CleanResult(cleaned=clipped, rejected=rejected, report=report, fences=fences)
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,6 +35,16 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(tables_dir, f"{name}.parquet"))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin `df` over the cluster's cores when its source yields fewer
+    partitions than cores (a few large files, one row group each); a large
+    input keeps its scan partitioning and pays no extra shuffle."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def work_dir(spark: SparkSession) -> str:
     """Shared folder for checkpoints and written tables.
 
@@ -61,7 +72,11 @@ def job_path(spark: SparkSession, *parts: str) -> str:
     return os.path.join(work_dir(spark), *parts)
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint into the shared work folder (survives executor loss)."""
-    work_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Materialise `df` as a Parquet table in the shared work folder and read it
+    back. The plan runs once; later actions read columnar files (with column
+    pruning) instead of recomputing the lineage, and the files survive the
+    loss of any executor."""
+    path = job_path(df.sparkSession, "_stages", f"{name}-{uuid.uuid4().hex}")
+    df.write.mode("error").parquet(path)
+    return df.sparkSession.read.parquet(path)
