@@ -189,3 +189,17 @@ def test_warehouse_rejects_repeated_keys(spark):
         check_primary_key(df)
     with pytest.raises(KeyViolation):
         check_primary_key(spark.createDataFrame([(1,), (None,)], "ticket_id bigint"))
+
+
+def test_csv_file_scan_pads_and_sets_aside(spark, scratch):
+    from caseflow.sources.csv_files import scan_ticket_csv
+    path = f"{scratch}/in.csv"
+    with open(path, "w", encoding="utf-8") as fh:  # made-up export lines for the test
+        fh.write("a,b,c\n")
+        fh.write('1,"x, y",z\n')
+        fh.write("2,short\n")
+        fh.write("3,p,q,extra\n")
+    scan = scan_ticket_csv(spark, path, fields=("a", "b", "c"))
+    rows = sorted(tuple(r) for r in scan.records.collect())
+    assert rows == [("1", "x, y", "z"), ("2", "short", None)]
+    assert scan.overlong.count() == 1
