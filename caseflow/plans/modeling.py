@@ -155,7 +155,7 @@ def _estimator(name: str, n_train: int):
     if name == "logistic_regression":
         return M.logistic_regression(n_train)
     if name == "linear_svm":
-        return M.linear_svm()
+        return M.linear_svm(n_train)
     raise ValueError(name)
 
 
@@ -169,7 +169,9 @@ def fit_and_predict(tf: TargetFeatures, name: str) -> tuple[DataFrame, float, ob
         pred = M.knn_predict(train, test, k=5).join(test.select("ticket_id", "label"), "ticket_id")
         pred = cut_lineage(pred)
         return _decode(pred, tf.labels, tf.target, name), time.perf_counter() - start, None
+    train = M.right_size(train).persist()
     fitted = M.fit_timed(name, _estimator(name, train.count()), train)
+    train.unpersist()
     pred = fitted.model.transform(test)
     return _decode(pred, tf.labels, tf.target, name), fitted.seconds, fitted.model
 
