@@ -76,7 +76,10 @@ def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
     """Materialise `df` as a Parquet table in the shared work folder and read it
     back. The plan runs once; later actions read columnar files (with column
     pruning) instead of recomputing the lineage, and the files survive the
-    loss of any executor."""
-    path = job_path(df.sparkSession, "_stages", f"{name}-{uuid.uuid4().hex}")
+    loss of any executor. They are deleted when the application ends."""
+    spark = df.sparkSession
+    path = job_path(spark, "_stages", f"{name}-{uuid.uuid4().hex}")
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
     df.write.mode("error").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
+    return spark.read.schema(df.schema).parquet(path)
