@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caseflow.llm.columns import packed
+from caseflow.llm.edits import WORD_BYTES, fewest_edits, positions
 
 MIN_SIMILARITY = 0.8
 #: Walks, steps in each, and steps compared beside the first.
@@ -28,8 +29,6 @@ ITEMS_PER_PASS = 50_000
 WORDS_AT_ONCE = 1 << 19
 
 MIX = np.uint64(0x9E3779B97F4A7C15)
-#: ASCII letters and digits stay; everything else in ASCII separates words.
-WORD_BYTES = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
 
 
 def words_of(text: str) -> list[bytes]:
@@ -37,24 +36,6 @@ def words_of(text: str) -> list[bytes]:
     return text.lower().encode().translate(WORD_BYTES).split()
 
 
-def fewest_edits(masks: dict[int, int], size: int, text: list[int]) -> int:
-    """Edit distance, in words, of a pattern to the closest stretch of `text` (Myers' bit vectors).
-
-    `masks` has for each word the positions at which the pattern has it."""
-    everything, top = (1 << size) - 1, 1 << (size - 1)
-    plus, minus, edits, fewest = everything, 0, size, size
-    for word in text:
-        same = masks.get(word, 0)
-        vertical = same | minus
-        across = ((same & plus) + plus ^ plus) | same
-        up, down = minus | ~(across | plus) & everything, plus & across
-        edits += bool(up & top) - bool(down & top)
-        up, down = up << 1 & everything, down << 1 & everything
-        plus, minus = down | ~(vertical | up) & everything, up & vertical
-        fewest = min(fewest, edits)
-    return fewest
-
-
 @dataclass
 class ItemIndex:
     """Benchmark items as word codes, and where the walks over them lead."""
@@ -68,12 +49,7 @@ class ItemIndex:
         random = np.random.default_rng(7)
         self.bits = random.integers(0, 2**63, (WALKS, len(self.codes) + 1), np.int64)
         self.sampled = [np.sort(random.choice(np.arange(1, STEPS), SAMPLED, replace=False)) for _ in range(WALKS)]
-        self.masks: list[dict[int, int]] = []
-        for item in self.items:
-            masks: dict[int, int] = {}
-            for at, code in enumerate(item.tolist()):
-                masks[code] = masks.get(code, 0) | 1 << at
-            self.masks.append(masks)
+        self.masks = [positions(item.tolist()) for item in self.items]
         # Items end in zeros, the code of words that no item has, so that no walk leaves them unnoticed.
         gap = np.zeros(STEPS, np.int64)
         joined = np.concatenate([part for item in self.items for part in (item, gap)] or [gap])

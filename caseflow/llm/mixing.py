@@ -57,9 +57,10 @@ def uniform(*parts: Column) -> Column:
 
 
 def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, smoothing: float = 0.5, seed: int = 17,
-                key: str = "doc_id", source: str = "source", text: str = "text") -> DataFrame:
-    """`docs` repeated to the target weights and put in one global random order, plus `copy` (from 1).
+                key: str = "doc_id", source: str = "source", text: str = "text", numbered: bool = True) -> DataFrame:
+    """`docs` repeated to the target weights and put in one global random order.
 
+    With `numbered`, the column `copy` counts each document's copies from 1.
     The draw depends on the seed, the key and the text only, so a rerun or a retried task
     repeats it. Equal rows get equal counts; a NULL key or text is hashed like a value; a
     source of weight 0 disappears; an empty table gives an empty result; an input column
@@ -78,4 +79,4 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, smooth
     copies = (rows.select("row", "hash", count.alias("count")).where("count > 0")
               .select("row", "hash", F.explode(F.sequence(F.lit(1), F.col("count"))).alias("copy"))
               .withColumn("place", F.xxhash64(F.lit(seed + 1), "hash", "copy")))
-    return unpacked(copies.repartition("place").sortWithinPartitions("place"), docs, "copy")
+    return unpacked(copies.repartition("place").sortWithinPartitions("place"), docs, *["copy"] * numbered)

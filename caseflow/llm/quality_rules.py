@@ -97,15 +97,23 @@ def verdict(thresholds: tuple[Threshold, ...] = THRESHOLDS) -> Column:
     return kept
 
 
+def judged(docs: DataFrame, text: str, thresholds: tuple[Threshold, ...]) -> DataFrame:
+    base_failed = (F.col("n_words") < MIN_WORDS) | (
+        100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
+    rows = measured(docs, text).withColumn("base_failed", base_failed)
+    return rows.withColumn("kept", ~F.col("base_failed") & verdict(thresholds))
+
+
 def quality_rules(docs: DataFrame, text: str = "text", thresholds: tuple[Threshold, ...] = THRESHOLDS) -> DataFrame:
     """The rows of `docs` with their counts, `base_failed` and `kept`.
 
     A NULL or empty text has no words, so it fails the base rule. Repeated rows are judged
     alike, an empty table gives an empty result, and input columns that carry the name of an
     added column are replaced by it."""
-    base_failed = (F.col("n_words") < MIN_WORDS) | (
-        100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
-    rows = measured(docs, text).withColumn("base_failed", base_failed)
-    rows = rows.withColumn("kept", ~F.col("base_failed") & verdict(thresholds))
-    return unpacked(rows, docs, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-                    "base_failed", "kept")
+    return unpacked(judged(docs, text, thresholds), docs, "n_words", "word_chars", "n_symbols", "n_dup_lines",
+                    "n_repeat_words", "base_failed", "kept")
+
+
+def keep_by_rules(docs: DataFrame, text: str = "text", thresholds: tuple[Threshold, ...] = THRESHOLDS) -> DataFrame:
+    """The rows of `docs` that the rules keep, with their own columns only."""
+    return judged(docs, text, thresholds).where("kept").select("row.*")
