@@ -77,8 +77,11 @@ def measured(docs: DataFrame, text: str = "text") -> DataFrame:
             F.lit(1), F.greatest(F.size("words") - 2, F.lit(0))).alias("windows"),
     )
     counts += ["n_words", "word_chars", "n_stop_words", "n_lines", "n_dup_lines"]
-    # Most texts repeat no window; only the others sort theirs to find which.
-    step = step.select(*counts, F.when(F.size(F.array_distinct("windows")) < F.size("windows"), F.sort_array(
+    # Most texts repeat no window; only the others sort theirs to find which. The row id is never
+    # negative: it keeps a filter on the results from being moved below this step, where the
+    # sorting would be written into the lambdas after it and run for every element.
+    repeats = (F.monotonically_increasing_id() >= 0) & (F.size(F.array_distinct("windows")) < F.size("windows"))
+    step = step.select(*counts, F.when(repeats, F.sort_array(
         F.transform("windows", lambda window, at: F.struct(window.alias("window"), at.alias("at"))))).alias("windows"))
     repeated = F.filter("windows", lambda w, at: F.coalesce(
         w["window"] == F.get("windows", at - 1)["window"], F.lit(False)
