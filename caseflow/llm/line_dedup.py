@@ -7,6 +7,9 @@ first occurrence in document order stays. Texts travel only for candidates."""
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 import numpy as np
 import pandas as pd
 import xxhash
@@ -52,13 +55,14 @@ def line_marks(texts: pd.Series, min_words: int) -> list[list[dict]]:
     if not starts:
         return out
     known = np.array([xxhash.xxh64_intdigest(word) for word in codes], ">u8")
-    signs = np.unpackbits(known.view(np.uint8)).reshape(-1, 64).astype(np.int8) * 2 - 1
     coded, bounds = np.array(words), [*starts, len(words)]
-    sums = np.empty((len(starts), 64), np.int32)
+    kind = np.int16 if np.diff(bounds).max() < 2**15 else np.int32  # what a line's sums surely fit
+    signs = np.unpackbits(known.view(np.uint8)).reshape(-1, 64).astype(kind) * 2 - 1
+    sums = np.empty((len(starts), 64), kind)
     for low in range(0, len(starts), 4096):  # a few lines at a time, as each word takes 64 bytes here
         high = min(low + 4096, len(starts))
         part = signs[coded[bounds[low]:bounds[high]]]
-        sums[low:high] = np.add.reduceat(part, np.array(starts[low:high]) - bounds[low], axis=0, dtype=np.int32)
+        sums[low:high] = np.add.reduceat(part, np.array(starts[low:high]) - bounds[low], axis=0, dtype=kind)
     marks = np.packbits(sums > 0, axis=1).view(">i8")[:, 0].tolist()
     signed = np.array(hashes, np.uint64).view(np.int64).tolist()
     for i, at, line_hash, mark in zip(owner, number, signed, marks):
@@ -116,9 +120,18 @@ def verified_links(lines: DataFrame, min_similarity: float = MIN_SIMILARITY) ->
         rows = rows.sort_values("line_hash")
         hashes, marks = rows["line_hash"].to_numpy(np.int64), rows["mark"].to_numpy(np.int64).view(np.uint64)
         words = [normalised(line) for line in rows["line"]]
+        sizes, part = np.array(list(map(len, words))), rows["own"].to_numpy(int)
+        # One bit for each word's hash: bits that only one of two lines has cost at least an edit each.
+        bits = np.array([reduce(or_, (1 << (hash(word) & 63) for word in own), 0) for own in words], np.uint64)
+        between = part.min() != part.max()
         forest = Forest(len(rows))
         for i in range(1, len(rows)):
-            near = np.nonzero(np.bitwise_count(marks[:i] ^ marks[i]) <= MAX_BITS)[0]
+            longer = np.maximum(sizes[:i], sizes[i])
+            edits = np.maximum(np.bitwise_count(bits[:i] & ~bits[i]), np.bitwise_count(bits[i] & ~bits[:i]))
+            likely = np.maximum(edits, longer - np.minimum(sizes[:i], sizes[i])) <= (1 - min_similarity) * longer + 1e-9
+            if between:  # lines of the same part meet in that part's own task
+                likely &= part[:i] != part[i]
+            near = np.nonzero(likely & (np.bitwise_count(marks[:i] ^ marks[i]) <= MAX_BITS))[0]
             while len(near := near[forest.root(near) != forest.root(np.array([i]))]):
                 if similarity(words[i], words[near[0]]) >= min_similarity:
                     forest.link(near[:1], np.array([i]))
