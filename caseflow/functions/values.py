@@ -29,19 +29,15 @@ def parse_positive_id(c: Column | str) -> Column:
     """Trimmed text to a bigint id: a finite decimal number truncated toward zero
     that lies in [1, 2^63 - 1]; anything else is NULL.
 
-    Integers and plain fractions are truncated on their digits, so no precision
-    is lost for large ids; only exponent forms go through a double."""
+    Integers and plain fractions are truncated on their digits and exponent forms
+    through a decimal, so no precision is lost for large ids."""
     s = strip_ws(c)
     whole = F.regexp_extract(s, PLAIN_FRACTION_PATTERN, 1)
     whole = F.when(whole.isin("", "+", "-"), F.lit("0")).otherwise(whole)
-    as_double = s.try_cast("double")
     value = (
         F.when(s.rlike(INTEGER_PATTERN), s.try_cast("long"))
         .when(s.rlike(PLAIN_FRACTION_PATTERN), whole.try_cast("long"))
-        .when(
-            s.rlike(DECIMAL_PATTERN) & (F.abs(as_double) < F.lit(9.2e18)),
-            F.when(as_double < 0, F.ceil(as_double)).otherwise(F.floor(as_double)).cast("long"),
-        )
+        .when(s.rlike(DECIMAL_PATTERN), F.floor(s.try_cast("decimal(38,18)")).try_cast("long"))
     )
     return F.when(s.rlike(DECIMAL_PATTERN) & (value >= 1), value)
 
@@ -54,11 +50,7 @@ def parse_timestamp(c: Column | str) -> Column:
     """Trimmed `yyyy-MM-dd` (midnight) or `yyyy-MM-dd HH:mm:ss` naming a real
     calendar date and time, as timestamp_ntz; anything else is NULL."""
     s = strip_ws(c)
-    ts = (
-        F.when(s.rlike(DATE_ONLY), F.try_to_timestamp(s, F.lit("yyyy-MM-dd")))
-        .when(s.rlike(DATE_TIME), F.try_to_timestamp(s, F.lit("yyyy-MM-dd HH:mm:ss")))
-    )
-    return ts.cast("timestamp_ntz")
+    return F.when(s.rlike(DATE_ONLY) | s.rlike(DATE_TIME), s.try_cast("timestamp_ntz"))
 
 
 def cut(c: Column | str, edges: Sequence[float], labels: Sequence[str],

@@ -86,6 +86,17 @@ _HIT_SCHEMA = T.StructType([
 QUERY_CHUNK = 1024
 
 
+def _by_distance_then_id(dist: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """One whole number per document that sorts by distance, equal ones by id.
+
+    Distances are equal here if they differ by less than rounding may add."""
+    known, rank = np.unique(ids, return_inverse=True)
+    finite = np.isfinite(dist)
+    farthest = dist[finite].max(initial=0.0) or 1.0
+    steps = np.where(finite, np.clip(np.round(np.where(finite, dist, 0.0) / farthest * 2**30), 0, 2**30), 2**31 - 1)
+    return (steps.astype(np.int64) << 32) | rank.reshape(ids.shape)
+
+
 def _local_topk(q_ids: np.ndarray, q_vecs: np.ndarray, keep: int):
     """mapInPandas body: the `keep` nearest documents of this task per query.
 
@@ -111,7 +122,7 @@ def _local_topk(q_ids: np.ndarray, q_vecs: np.ndarray, keep: int):
                 dist = np.concatenate([best_d[lo:hi], screen], axis=1)
                 ids = np.concatenate([best_i[lo:hi], np.broadcast_to(d_ids, (hi - lo, len(d_ids)))], axis=1)
                 m = min(keep, dist.shape[1])
-                part = np.argpartition(dist, m - 1, axis=1)[:, :m]
+                part = np.argpartition(_by_distance_then_id(dist, ids), m - 1, axis=1)[:, :m]
                 best_d[lo:hi, :m] = np.take_along_axis(dist, part, axis=1)
                 best_i[lo:hi, :m] = np.take_along_axis(ids, part, axis=1)
             keep_ids = set(best_i[best_i >= 0].tolist())

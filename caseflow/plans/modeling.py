@@ -26,7 +26,7 @@ from caseflow.plans.clean_sql import CLEAN_TICKETS_SQL
 from caseflow.plans.cleaning import cleaned_tickets, input_tag
 from caseflow.plans.model_prep import SQL_HASH
 from caseflow.rules import CATEGORICAL_FEATURES, MEASURE_FIELDS
-from caseflow.session import cut_lineage, job_path
+from caseflow.session import cut_lineage, job_path, spread
 
 TARGETS = ("category", "priority")
 
@@ -169,7 +169,8 @@ def fit_and_predict(tf: TargetFeatures, name: str) -> tuple[DataFrame, float, ob
         pred = M.knn_predict(train, test, k=5).join(test.select("ticket_id", "label"), "ticket_id")
         pred = cut_lineage(pred)
         return _decode(pred, tf.labels, tf.target, name), time.perf_counter() - start, None
-    train = M.right_size(train).persist()
+    # One tree is one series of jobs, so its rows are spread over all cores; other learners run several fits at once.
+    train = (spread(train) if name == "decision_tree" else M.right_size(train)).persist()
     fitted = M.fit_timed(name, _estimator(name, train.count()), train)
     train.unpersist()
     pred = fitted.model.transform(test)

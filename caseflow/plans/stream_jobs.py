@@ -23,7 +23,7 @@ def _base(spark: SparkSession, tables_dir: str, name: str) -> str:
 
 def _stream(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
     schema = read_table(spark, tables_dir, table).schema
-    return parquet_stream(spark, tables_dir, f"{table}.parquet", schema)
+    return parquet_stream(spark, os.path.join(tables_dir, f"{table}.parquet"), schema)
 
 
 def incremental_clean_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,11 +13,10 @@ from pyspark.sql import functions as F
 from caseflow.rules import TICKET_FIELDS
 
 BOM = "﻿"
-# A quoted field runs from an opening quote at a field start to the first quote
-# that is followed by a delimiter or the end of the line; doubled quotes inside
-# stay part of it. Removing such fields leaves only delimiters to count. The
-# possessive loops keep the regex engine from recursing once per character.
-QUOTED_FIELD = r'(?<=^|,)"[^"]*+(?:"(?!,|$)[^"]*+)*+"(?=,|$)'
+# Text between two quotes. A doubled quote inside a field ends one such stretch and starts
+# the next, so once all are removed, the commas left are the delimiters. The possessive loop
+# keeps the regex engine from recursing once per character.
+QUOTED_TEXT = r'"[^"]*+"'
 
 CSV_OPTIONS = {
     "quote": '"',
@@ -37,7 +36,7 @@ class ParsedExports:
 
 
 def field_count(line) -> F.Column:
-    stripped = F.regexp_replace(line, QUOTED_FIELD, "")
+    stripped = F.regexp_replace(line, QUOTED_TEXT, "")
     return F.size(F.split(stripped, ",", -1))
 
 

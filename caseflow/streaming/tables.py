@@ -24,7 +24,13 @@ def append_new(rows: DataFrame, path: str, key: str, schema: str) -> None:
     rows.join(existing, key, "left_anti").write.mode("append").parquet(path)
 
 
-def parquet_stream(spark: SparkSession, folder: str, pattern: str, schema, max_files: int = 1) -> DataFrame:
-    """A stream over Parquet files in `folder` matching `pattern`, oldest first."""
-    return (spark.readStream.schema(schema).option("pathGlobFilter", pattern)
-            .option("maxFilesPerTrigger", max_files).parquet(folder))
+def parquet_stream(spark: SparkSession, table: str, schema, pattern: str = "*") -> DataFrame:
+    """A stream over the Parquet table at `table`, one file or a folder of files whose names fit `pattern`.
+
+    All files that wait are read as one batch, because their times and names need not follow
+    the order of the rows in them."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(table)
+    reader = spark.readStream.schema(schema)
+    if path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory():
+        return reader.option("pathGlobFilter", pattern).parquet(table)
+    return reader.option("pathGlobFilter", path.getName()).parquet(path.getParent().toString())

@@ -28,11 +28,11 @@ def test_incremental_clean_survives_restart_and_replay(spark, odd, scratch):
     first = [f for f in sorted(os.listdir(feed)) if f.startswith("batch_")]
     target, rejected, ckpt = (os.path.join(scratch, n) for n in ("cleaned", "rejected", "ckpt"))
     # first run sees the first two files only
-    stream = parquet_stream(spark, feed, "batch_00[01].parquet", raw.schema)
+    stream = parquet_stream(spark, feed, raw.schema, "batch_00[01].parquet")
     TS.start_incremental_clean(stream, target, rejected, ckpt, result.fences).awaitTermination()
     partial = spark.read.parquet(target).count()
     # restart over all files: the checkpoint skips what was done
-    stream = parquet_stream(spark, feed, "batch_*.parquet", raw.schema)
+    stream = parquet_stream(spark, feed, raw.schema, "batch_*.parquet")
     TS.start_incremental_clean(stream, target, rejected, ckpt, result.fences).awaitTermination()
     # replaying an already processed batch adds nothing
     TS.clean_batch(spark.read.parquet(os.path.join(feed, first[0])), target, rejected, result.fences)
