@@ -127,11 +127,13 @@ def fit_languages(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE,
                   lang: str = "lang") -> LanguageModel | None:
     """Learns from the texts and languages of `labelled`; None if no row has both.
 
-    The number of rows learned from is bounded; which ones depends on their texts' hash. Each
-    machine is fitted by a task of its own, from about `per_language` rows of either class."""
+    The number of texts learned from is bounded; which ones depends on their hash, and equal
+    texts count once. Each machine is fitted by a task of its own, from about `per_language`
+    texts of either class."""
     labelled = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where(
         F.col("lang").isNotNull() & F.rlike("text", F.lit("\\p{L}")))
-    counts = {row["lang"]: row["count"] for row in labelled.groupBy("lang").count().collect()}
+    counts = {row["lang"]: max(1, row["texts"]) for row in labelled.groupBy("lang").agg(
+        F.approx_count_distinct("text").alias("texts")).collect()}
     if not counts:
         return None
     members: dict[str, list[str]] = {}
@@ -139,7 +141,7 @@ def fit_languages(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE,
         members.setdefault(FAMILY_OF.get(name, name), []).append(name)
     families = list(members)
 
-    # One row for each use of a language: the pair of classes, the side it is on, the share of its rows to take.
+    # One row for each use of a language: the pair of classes, the side it is on, the share of its texts to take.
     uses: list[tuple[str, int, int, bool, str, float]] = []
 
     def use(step: str, classes: list[list[str]]) -> None:
@@ -173,8 +175,11 @@ def fit_languages(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE,
         place = F.shiftrightunsigned(F.xxhash64("text"), 11) / F.lit(float(2**53))
         table = labelled.sparkSession.createDataFrame(
             uses, "step string, a int, b int, first boolean, lang string, part double")
-        picked = labelled.withColumn("place", place).join(F.broadcast(table), "lang").where("place < part")
-        picked = picked.withColumn("counts", shares("text")).select("step", "a", "b", "first", "counts.at", "counts.share")
+        most = table.groupBy("lang").agg(F.max("part").alias("most"))
+        texts = labelled.withColumn("place", place).join(F.broadcast(most), "lang").where("place < most").select(
+            "lang", "place", "text").distinct()
+        picked = texts.select("lang", "place", shares("text").alias("counts")).join(F.broadcast(table), "lang").where(
+            "place < part").select("step", "a", "b", "first", "counts.at", "counts.share")
         machines = picked.groupBy("step", "a", "b").applyInPandas(
             fit, "step string, a int, b int, weights array<float>, bias double")
         fitted = {(row["step"], row["a"], row["b"]): row for row in machines.toLocalIterator()}
