@@ -55,15 +55,16 @@ def line_marks(texts: pd.Series, min_words: int) -> list[list[dict]]:
     if not starts:
         return out
     known = np.array([xxhash.xxh64_intdigest(word) for word in codes], ">u8")
-    coded, bounds = np.array(words), [*starts, len(words)]
-    kind = np.int16 if np.diff(bounds).max() < 2**15 else np.int32  # what a line's sums surely fit
-    signs = np.unpackbits(known.view(np.uint8)).reshape(-1, 64).astype(kind) * 2 - 1
-    sums = np.empty((len(starts), 64), kind)
-    for low in range(0, len(starts), 4096):  # a few lines at a time, as each word takes 64 bytes here
-        high = min(low + 4096, len(starts))
-        part = signs[coded[bounds[low]:bounds[high]]]
-        sums[low:high] = np.add.reduceat(part, np.array(starts[low:high]) - bounds[low], axis=0, dtype=kind)
-    marks = np.packbits(sums > 0, axis=1).view(">i8")[:, 0].tolist()
+    coded, begins, sizes = np.array(words), np.array(starts), np.diff([*starts, len(words)])
+    # A word's 64 bits take a byte each, eight to a number, so one addition counts eight bits.
+    # Lines are cut into pieces of 255 words, whose counts surely fit a byte.
+    lanes = np.ascontiguousarray(np.unpackbits(known.view(np.uint8)).view(np.uint64).reshape(-1, 8).T)
+    pieces = -(-sizes // 255)
+    first = np.cumsum(pieces) - pieces
+    cuts = np.repeat(begins - 255 * first, pieces) + 255 * np.arange(pieces.sum())
+    counts = np.column_stack([np.add.reduceat(lane[coded], cuts) for lane in lanes])
+    sums = np.add.reduceat(counts.view(np.uint8), first, axis=0, dtype=np.int32)
+    marks = np.packbits(2 * sums > sizes[:, None], axis=1).view(">i8")[:, 0].tolist()
     signed = np.array(hashes, np.uint64).view(np.int64).tolist()
     for i, at, line_hash, mark in zip(owner, number, signed, marks):
         out[i].append({"line_no": at, "line_hash": line_hash, "mark": mark})
@@ -77,14 +78,12 @@ def near_marks(marks: np.ndarray, block: np.ndarray, max_bits: int = MAX_BITS) -
     equal = marks[order][1:] == marks[order][:-1]
     forest.link(order[1:][equal], order[:-1][equal])
     order = order[np.append(True, ~equal)]  # equal marks are linked; one of each is left to compare
-    apart = 1
-    while apart < len(order):
-        a, b = order[:-apart], order[apart:]
-        same = block[a] == block[b]
-        if not same.any():
-            break
-        near = same & (np.bitwise_count(marks[a] ^ marks[b]) <= max_bits)
-        forest.link(a[near], b[near])
+    marks, block = marks[order], block[order]
+    ends = np.searchsorted(block, block, side="right")
+    at, apart = np.arange(len(order)), 1
+    while len(at := at[at + apart < ends[at]]):  # those whose block reaches that far
+        near = at[np.bitwise_count(marks[at] ^ marks[at + apart]) <= max_bits]
+        forest.link(order[near], order[near + apart])
         apart += 1
     return forest.roots()
 
@@ -107,41 +106,54 @@ def candidate_links(lines: DataFrame) -> DataFrame:
     return rows.groupBy("block", group).applyInPandas(link, "a long, b long")
 
 
-def verified_links(lines: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
+def similar_lines(rows: pd.DataFrame, min_similarity: float) -> pd.DataFrame:
+    """(a, b): hashes of lines of one component whose marks are near and whose words are similar.
+
+    If the rows are of two parts, only lines of different parts are compared; those of the same
+    part meet in that part's own task."""
+    rows = rows.sort_values(["component", "line_hash"])
+    hashes, marks = rows["line_hash"].to_numpy(np.int64), rows["mark"].to_numpy(np.int64).view(np.uint64)
+    words = [normalised(line) for line in rows["line"]]
+    sizes, part = np.array(list(map(len, words))), rows["own"].to_numpy(int)
+    # One bit for each word's hash: bits that only one of two lines has cost at least an edit each.
+    bits = np.array([reduce(or_, (1 << (hash(word) & 63) for word in own), 0) for own in words], np.uint64)
+    component = rows["component"].to_numpy(np.int64)
+    begins = np.searchsorted(component, component).tolist()
+    between = part.min() != part.max()
+    forest = Forest(len(rows))
+    for i, begin in enumerate(begins):
+        if begin == i:
+            continue
+        before = slice(begin, i)
+        longer = np.maximum(sizes[before], sizes[i])
+        edits = np.maximum(np.bitwise_count(bits[before] & ~bits[i]), np.bitwise_count(bits[i] & ~bits[before]))
+        likely = np.maximum(edits, longer - np.minimum(sizes[before], sizes[i])) <= (1 - min_similarity) * longer + 1e-9
+        if between:
+            likely &= part[before] != part[i]
+        near = begin + np.nonzero(likely & (np.bitwise_count(marks[before] ^ marks[i]) <= MAX_BITS))[0]
+        while len(near := near[forest.root(near) != forest.root(np.array([i]))]):
+            if similarity(words[i], words[near[0]]) >= min_similarity:
+                forest.link(near[:1], np.array([i]))
+            near = near[1:]
+    roots = forest.roots()
+    linked = roots != np.arange(len(rows))
+    return pd.DataFrame({"a": hashes[linked], "b": hashes[roots[linked]]})
+
+
+def verified_links(lines: DataFrame, small_groups: int, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
     """(a, b) for `lines` (component, line_hash, mark, line) whose words are similar enough.
 
-    A component may be of any size: it is cut into parts, and each task compares two parts."""
+    A component may be of any size: a large one is cut into parts, and each task compares two
+    parts. Small ones are compared many to a task, each within itself."""
     parts = lines.groupBy("component").agg(F.ceil(F.count("*") / PART_LINES).cast("int").alias("parts"))
     own = F.pmod(F.xxhash64("line_hash"), F.col("parts")).cast("int")
     rows = lines.join(parts, "component").withColumn("own", own).withColumn(
         "other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-
-    def verify(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("line_hash")
-        hashes, marks = rows["line_hash"].to_numpy(np.int64), rows["mark"].to_numpy(np.int64).view(np.uint64)
-        words = [normalised(line) for line in rows["line"]]
-        sizes, part = np.array(list(map(len, words))), rows["own"].to_numpy(int)
-        # One bit for each word's hash: bits that only one of two lines has cost at least an edit each.
-        bits = np.array([reduce(or_, (1 << (hash(word) & 63) for word in own), 0) for own in words], np.uint64)
-        between = part.min() != part.max()
-        forest = Forest(len(rows))
-        for i in range(1, len(rows)):
-            longer = np.maximum(sizes[:i], sizes[i])
-            edits = np.maximum(np.bitwise_count(bits[:i] & ~bits[i]), np.bitwise_count(bits[i] & ~bits[:i]))
-            likely = np.maximum(edits, longer - np.minimum(sizes[:i], sizes[i])) <= (1 - min_similarity) * longer + 1e-9
-            if between:  # lines of the same part meet in that part's own task
-                likely &= part[:i] != part[i]
-            near = np.nonzero(likely & (np.bitwise_count(marks[:i] ^ marks[i]) <= MAX_BITS))[0]
-            while len(near := near[forest.root(near) != forest.root(np.array([i]))]):
-                if similarity(words[i], words[near[0]]) >= min_similarity:
-                    forest.link(near[:1], np.array([i]))
-                near = near[1:]
-        roots = forest.roots()
-        linked = roots != np.arange(len(rows))
-        return pd.DataFrame({"a": hashes[linked], "b": hashes[roots[linked]]})
-
-    return rows.groupBy("component", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")).applyInPandas(
-        verify, "a long, b long")
+    large = F.col("parts") > 1
+    group = F.when(large, F.col("component")).otherwise(F.pmod(F.xxhash64("component"), F.lit(small_groups)))
+    return rows.groupBy(large.alias("large"), group.alias("group"), F.least("own", "other").alias("low"),
+                        F.greatest("own", "other").alias("high")).applyInPandas(
+        lambda rows: similar_lines(rows, min_similarity), "a long, b long")
 
 
 def dedupe_lines(docs: DataFrame, min_words: int = MIN_WORDS, min_similarity: float = MIN_SIMILARITY,
@@ -172,7 +184,7 @@ def dedupe_lines(docs: DataFrame, min_words: int = MIN_WORDS, min_similarity: fl
     found = keyed.join(asked, keyed["doc_id"].eqNullSafe(asked["doc_id"]) & (keyed["text_hash"] == asked["text_hash"])).select(
         F.split("text", "\n").alias("lines"), F.explode("asked").alias("line")).select(
         "line.component", "line.line_hash", "line.mark", F.get("lines", F.col("line.line_no")).alias("line"))
-    groups = connected_components(verified_links(found, min_similarity))
+    groups = connected_components(verified_links(found, 1 + near.count() // PART_LINES, min_similarity))
     # Only lines that come again, as they are or nearly, have anything to lose.
     again = distinct.join(groups, distinct["line_hash"] == groups["node"], "left").where("times > 1 or node is not null")
     again = again.select("line_hash", "first", F.coalesce("component", "line_hash").alias("component"))
