@@ -30,6 +30,9 @@ BLOCK_BITS = 64 // BLOCKS
 #: Lines that one task compares by fingerprint, and that one compares by text.
 GROUP_LINES, PART_LINES = 65_536, 4_096
 
+#: Lines whose fingerprints are counted together, as each word takes 64 bytes there.
+LINES_AT_ONCE = 1_024
+
 DIGITS = bytes.maketrans(b"123456789", b"000000000")
 
 
@@ -38,33 +41,37 @@ def normalised(line: str) -> list[bytes]:
     return line.lower().encode().translate(WORD_BYTES).translate(DIGITS).split()
 
 
+def fingerprints(digests: bytes, sizes: np.ndarray) -> list[int]:
+    """SimHash of each line from its words' 64-bit digests: the bits set in over half of them.
+
+    A word's bits take a byte each, eight to a number, so one addition counts eight bits.
+    Lines are cut into pieces of 255 words, whose counts surely fit a byte."""
+    lanes = np.unpackbits(np.frombuffer(digests, np.uint8)).view(np.uint64).reshape(-1, 8)
+    pieces = -(-sizes // 255)
+    first = np.cumsum(pieces) - pieces
+    cuts = np.repeat(np.cumsum(sizes) - sizes - 255 * first, pieces) + 255 * np.arange(pieces.sum())
+    counts = np.column_stack([np.add.reduceat(lane, cuts) for lane in lanes.T])
+    sums = np.add.reduceat(counts.view(np.uint8), first, axis=0, dtype=np.int32)
+    return np.packbits(2 * sums > sizes[:, None], axis=1).view(">i8")[:, 0].tolist()
+
+
 def line_marks(texts: pd.Series, min_words: int) -> list[list[dict]]:
     """For each text, its lines of `min_words` or more: number, hash and fingerprint."""
-    codes: dict[bytes, int] = {}
-    words, starts, owner, number, hashes = [], [], [], [], []
+    digests, sizes, owner, number, hashes = [], [], [], [], []
     for i, text in enumerate(texts):
         for at, line in enumerate((text or "").split("\n")):
             own = normalised(line)
-            if len(own) >= min_words:
-                starts.append(len(words))
-                words += [codes.setdefault(word, len(codes)) for word in own]
+            if own and len(own) >= min_words:
+                digests.append(b"".join(map(xxhash.xxh64_digest, own)))
+                sizes.append(len(own))
                 owner.append(i)
                 number.append(at)
                 hashes.append(xxhash.xxh64_intdigest(b" ".join(own)))
     out: list[list[dict]] = [[] for _ in texts]
-    if not starts:
-        return out
-    known = np.array([xxhash.xxh64_intdigest(word) for word in codes], ">u8")
-    coded, begins, sizes = np.array(words), np.array(starts), np.diff([*starts, len(words)])
-    # A word's 64 bits take a byte each, eight to a number, so one addition counts eight bits.
-    # Lines are cut into pieces of 255 words, whose counts surely fit a byte.
-    lanes = np.ascontiguousarray(np.unpackbits(known.view(np.uint8)).view(np.uint64).reshape(-1, 8).T)
-    pieces = -(-sizes // 255)
-    first = np.cumsum(pieces) - pieces
-    cuts = np.repeat(begins - 255 * first, pieces) + 255 * np.arange(pieces.sum())
-    counts = np.column_stack([np.add.reduceat(lane[coded], cuts) for lane in lanes])
-    sums = np.add.reduceat(counts.view(np.uint8), first, axis=0, dtype=np.int32)
-    marks = np.packbits(2 * sums > sizes[:, None], axis=1).view(">i8")[:, 0].tolist()
+    marks: list[int] = []
+    for low in range(0, len(sizes), LINES_AT_ONCE):
+        part = slice(low, low + LINES_AT_ONCE)
+        marks += fingerprints(b"".join(digests[part]), np.array(sizes[part]))
     signed = np.array(hashes, np.uint64).view(np.int64).tolist()
     for i, at, line_hash, mark in zip(owner, number, signed, marks):
         out[i].append({"line_no": at, "line_hash": line_hash, "mark": mark})
