@@ -2,11 +2,10 @@
 search by Euclidean distance, context assembly, prompt rendering and
 resolution generation.
 
-Exact search never materialises query x document pairs as rows: the query
-vectors (size-checked, split into broadcast batches when large) are multiplied
-against each Arrow batch of documents inside `mapInPandas`, each task keeps
-only its local top candidates per query, and a WindowGroupLimit-backed
-`row_number() <= k` merges those partial lists."""
+Search never materialises query x document pairs as rows: both sides are cut into
+blocks, each pair of blocks is one grouped task that multiplies their vectors and
+keeps the best few documents per query, and a `row_number() <= k` merges those
+partial lists. No vector of a query passes through the driver."""
 
 from __future__ import annotations
 
@@ -15,14 +14,13 @@ from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from caseflow.functions.strings import MISSING_TOKENS, strip_ws
+from caseflow.session import cut_lineage
 
 SOURCE_TAG = "customer_support_ticket"
 NO_SOLUTION = "No relevant solution found."
@@ -47,10 +45,13 @@ Customer Issue:
 Provide the best resolution.
 """
 
-# Query vectors broadcast per pass of exact search (rows x dims x 8 bytes).
-MAX_BROADCAST_BYTES = 256 * 1024 * 1024
-# Extra candidates kept per query and task before exact re-ranking.
-CANDIDATE_MARGIN = 5
+# Bytes of one block's vectors in double precision, and queries compared with a block at once.
+BLOCK_BYTES = 64 * 1024 * 1024
+QUERIES_AT_ONCE = 256
+# Share of the squared lengths that rounding may add to a screened squared distance.
+ROUNDING = 1e-12
+# Lists that the approximate search looks into, set by measured recall.
+N_PROBE = 8
 
 
 def usable_text(c: Column | str) -> Column:
@@ -70,160 +71,109 @@ def case_documents(cases: DataFrame) -> DataFrame:
     )
 
 
-def sq_distance(a: Column, b: Column) -> Column:
-    """Squared Euclidean distance of two float arrays, in double precision."""
-    diffs = F.zip_with(a, b, lambda x, y: (x.cast("double") - y.cast("double")) * (x.cast("double") - y.cast("double")))
-    return F.aggregate(diffs, F.lit(0.0), lambda acc, v: acc + v)
+HITS = "query_id bigint, doc_id bigint, distance double"
 
 
-_HIT_SCHEMA = T.StructType([
-    T.StructField("query_id", T.LongType()),
-    T.StructField("doc_id", T.LongType()),
-    T.StructField("distance", T.DoubleType()),
-])
+def _nearest_of_block(k: int):
+    """Body of a grouped map: the k documents of one block nearest each of its queries.
 
+    Distances are screened as |q|^2 + |d|^2 - 2 q.d. All documents that may be among the k
+    nearest, ties included, then get their exact distance."""
+    def nearest(queries: pd.DataFrame, docs: pd.DataFrame) -> pd.DataFrame:
+        found = []
+        if len(queries) and len(docs):
+            ids = docs["doc_id"].to_numpy(np.int64)
+            d = np.stack(docs["embedding"].to_numpy()).astype(np.float64)
+            d_sq = (d * d).sum(axis=1)
+            last = min(k, len(ids)) - 1
+            for low in range(0, len(queries), QUERIES_AT_ONCE):
+                part = queries.iloc[low:low + QUERIES_AT_ONCE]
+                q = np.stack(part["embedding"].to_numpy()).astype(np.float64)
+                q_sq = (q * q).sum(axis=1)
+                screen = q_sq[:, None] + d_sq - 2.0 * q @ d.T
+                limit = np.partition(screen, last, axis=1)[:, last] + ROUNDING * (q_sq + d_sq.max())
+                for i, query in enumerate(part["query_id"]):
+                    near = np.flatnonzero(screen[i] <= limit[i])
+                    exact = np.sqrt(((d[near] - q[i]) ** 2).sum(axis=1))
+                    best = np.lexsort((ids[near], exact))[:k]
+                    found += zip([query] * len(best), ids[near][best].tolist(), exact[best].tolist())
+        return pd.DataFrame(found, columns=["query_id", "doc_id", "distance"])
+    return nearest
 
-QUERY_CHUNK = 1024
 
+def _top_k_by_cell(queries: DataFrame, docs: DataFrame, k: int) -> DataFrame:
+    """(query_id, rank, doc_id, distance): the k documents nearest each query among those in its cells.
 
-def _by_distance_then_id(dist: np.ndarray, ids: np.ndarray) -> np.ndarray:
-    """One whole number per document that sorts by distance, equal ones by id.
+    Both sides hold id, cell and embedding. A cell of any size is cut into blocks of bounded
+    bytes on both sides; each pair of blocks is one group, of which k documents a query leave."""
+    first = docs.first()
+    block = max(1, BLOCK_BYTES // (8 * max(1, len(first["embedding"])))) if first else 1
 
-    Distances are equal here if they differ by less than rounding may add."""
-    known, rank = np.unique(ids, return_inverse=True)
-    finite = np.isfinite(dist)
-    farthest = dist[finite].max(initial=0.0) or 1.0
-    steps = np.where(finite, np.clip(np.round(np.where(finite, dist, 0.0) / farthest * 2**30), 0, 2**30), 2**31 - 1)
-    return (steps.astype(np.int64) << 32) | rank.reshape(ids.shape)
+    def parts(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("cell").agg(F.ceil(F.count("*") / block).cast("int").alias(name))
 
+    def every(name: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(name) - 1))
 
-def _local_topk(q_ids: np.ndarray, q_vecs: np.ndarray, keep: int):
-    """mapInPandas body: the `keep` nearest documents of this task per query.
+    sizes = parts(queries, "q_parts").join(parts(docs, "d_parts"), "cell")
+    q = queries.join(sizes, "cell").select("query_id", "embedding", "cell", every("d_parts").alias("d_part"), F.pmod(
+        F.xxhash64("query_id"), "q_parts").cast("int").alias("q_part"))
+    d = docs.join(sizes, "cell").select("doc_id", "embedding", "cell", every("q_parts").alias("q_part"), F.pmod(
+        F.xxhash64("doc_id"), "d_parts").cast("int").alias("d_part"))
+    pair = ["cell", "q_part", "d_part"]
+    hits = q.groupBy(*pair).cogroup(d.groupBy(*pair)).applyInPandas(_nearest_of_block(k), HITS)
+    ranked = hits.withColumn("rank", F.row_number().over(Window.partitionBy("query_id").orderBy("distance", "doc_id")))
+    return ranked.filter(F.col("rank") <= k).select("query_id", F.col("rank").cast("int"), "doc_id", "distance")
 
-    Distances are screened with the |q|^2 + |d|^2 - 2 q.d expansion in chunks
-    of queries, the running best `keep` per query are carried across Arrow
-    batches, and the survivors get exact differences recomputed in float64."""
-    q_sq = (q_vecs * q_vecs).sum(axis=1)
-    n_q = len(q_ids)
 
-    def run(batches):
-        best_d = np.full((n_q, keep), np.inf)
-        best_i = np.full((n_q, keep), -1, dtype=np.int64)
-        best_v: dict = {}
-        for pdf in batches:
-            if pdf.empty or n_q == 0:
-                continue
-            d_ids = pdf["doc_id"].to_numpy(dtype=np.int64)
-            d_vecs = np.stack(pdf["embedding"].to_numpy()).astype(np.float64)
-            d_sq = (d_vecs * d_vecs).sum(axis=1)
-            for lo in range(0, n_q, QUERY_CHUNK):
-                hi = min(n_q, lo + QUERY_CHUNK)
-                screen = q_sq[lo:hi, None] + d_sq[None, :] - 2.0 * q_vecs[lo:hi] @ d_vecs.T
-                dist = np.concatenate([best_d[lo:hi], screen], axis=1)
-                ids = np.concatenate([best_i[lo:hi], np.broadcast_to(d_ids, (hi - lo, len(d_ids)))], axis=1)
-                m = min(keep, dist.shape[1])
-                part = np.argpartition(_by_distance_then_id(dist, ids), m - 1, axis=1)[:, :m]
-                best_d[lo:hi, :m] = np.take_along_axis(dist, part, axis=1)
-                best_i[lo:hi, :m] = np.take_along_axis(ids, part, axis=1)
-            keep_ids = set(best_i[best_i >= 0].tolist())
-            for doc, vec in zip(d_ids, d_vecs):
-                if int(doc) in keep_ids:
-                    best_v[int(doc)] = vec
-            best_v = {k: v for k, v in best_v.items() if k in keep_ids}
-        if n_q == 0:
-            return
-        rows_q, cols = np.nonzero(best_i >= 0)
-        if len(rows_q) == 0:
-            return
-        doc_ids = best_i[rows_q, cols]
-        d_mat = np.stack([best_v[int(x)] for x in doc_ids])
-        diff = q_vecs[rows_q] - d_mat
-        exact = np.sqrt((diff * diff).sum(axis=1))
-        yield pd.DataFrame({"query_id": q_ids[rows_q], "doc_id": doc_ids, "distance": exact})
-    return run
+def _vectors(rows: DataFrame, key: str, vector: str, name: str) -> DataFrame:
+    return rows.filter(F.col(vector).isNotNull()).select(F.col(key).alias(name), F.col(vector).alias("embedding"))
 
 
 def exact_top_k(queries: DataFrame, docs: DataFrame, k: int = 3, query_id: str = "query_id",
                 doc_id: str = "doc_id", vector: str = "embedding") -> DataFrame:
     """(query_id, rank, doc_id, distance): the k documents nearest each query by
-    Euclidean distance, ties to the smaller doc_id. Queries are processed in
-    broadcast batches of bounded size; documents are scanned once per batch."""
-    spark = docs.sparkSession
-    q = queries.select(F.col(query_id).alias("query_id"), F.col(vector).alias("v")).dropDuplicates(["query_id"])
-    n_q = q.count()
-    dims = len(q.first()["v"]) if n_q else 0
-    per_batch = max(1, MAX_BROADCAST_BYTES // max(1, dims * 8))
-    d = docs.select(F.col(doc_id).alias("doc_id"), F.col(vector).alias("embedding"))
-    keep = k + CANDIDATE_MARGIN
-    parts = []
-    n_batches = max(1, math.ceil(n_q / per_batch))
-    for b in range(n_batches):
-        batch = q if n_batches == 1 else q.filter(F.pmod(F.xxhash64("query_id"), F.lit(n_batches)) == b)
-        local = batch.collect()
-        if not local:
-            continue
-        ids = np.array([r["query_id"] for r in local], dtype=np.int64)
-        vecs = np.array([r["v"] for r in local], dtype=np.float64)
-        bc = spark.sparkContext.broadcast((ids, vecs))
-
-        def body(batches, bc=bc):
-            ids_, vecs_ = bc.value
-            return _local_topk(ids_, vecs_, keep)(batches)
-
-        parts.append(d.mapInPandas(body, _HIT_SCHEMA))
-    if not parts:
-        return spark.createDataFrame([], "query_id bigint, rank int, doc_id bigint, distance double")
-    hits = parts[0]
-    for p in parts[1:]:
-        hits = hits.unionByName(p)
-    w = Window.partitionBy("query_id").orderBy("distance", "doc_id")
-    ranked = hits.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
-    return ranked.select("query_id", F.col("rank").cast("int"), "doc_id", "distance")
+    Euclidean distance, ties to the smaller doc_id. Rows without a vector are ignored."""
+    q = _vectors(queries, query_id, vector, "query_id").dropDuplicates(["query_id"])
+    d = _vectors(docs, doc_id, vector, "doc_id")
+    return _top_k_by_cell(q.withColumn("cell", F.lit(0)), d.withColumn("cell", F.lit(0)), k)
+
+
+def nearest_cells(rows: DataFrame, centers: np.ndarray, n: int) -> DataFrame:
+    """`rows` (id, embedding) once for each of the n centers nearest them, with its number as `cell`."""
+    key = rows.columns[0]
+    sent = rows.sparkSession.sparkContext.broadcast(centers)
+
+    def assign(batches):
+        known = sent.value
+        c_sq = (known * known).sum(axis=1)
+        m = min(n, len(known))
+        for batch in batches:
+            if len(batch):
+                far = c_sq - 2.0 * np.stack(batch["embedding"].to_numpy()) @ known.T
+                cells = np.argpartition(far, m - 1, axis=1)[:, :m]
+                out = batch.loc[batch.index.repeat(m)]
+                yield out.assign(cell=cells.reshape(-1).astype(np.int32))
+
+    return rows.mapInPandas(assign, f"{key} bigint, embedding array<float>, cell int")
 
 
 def approx_top_k(queries: DataFrame, docs: DataFrame, k: int = 3, query_id: str = "query_id",
                  doc_id: str = "doc_id", vector: str = "embedding", n_lists: int | None = None,
-                 n_probe: int | None = None, seed: int = 42) -> DataFrame:
-    """Inverted-file approximate search: documents are clustered with k-means,
-    each query probes its `n_probe` nearest clusters, and exact distances are
-    computed only against documents in those clusters (an equi-join on the
-    cluster id, so AQE can split a hot cluster). Distances returned are exact."""
-    d = docs.select(F.col(doc_id).alias("doc_id"), F.col(vector).alias("embedding"))
-    n_docs = d.count()
-    if n_lists is None:
-        n_lists = max(1, min(4096, int(round(math.sqrt(n_docs)))))
-    if n_probe is None:
-        n_probe = max(2, int(math.ceil(0.25 * n_lists)))
-    model = KMeans(k=n_lists, seed=seed, featuresCol="_v", predictionCol="cluster", maxIter=20).fit(
-        d.withColumn("_v", array_to_vector("embedding")))
-    centers = np.array([np.asarray(c, dtype=np.float64) for c in model.clusterCenters()])
-    assigned = model.transform(d.withColumn("_v", array_to_vector("embedding"))).drop("_v")
-    q = queries.select(F.col(query_id).alias("query_id"), F.col(vector).alias("qv")).dropDuplicates(["query_id"])
-    bc = docs.sparkSession.sparkContext.broadcast(centers)
-    probe_schema = T.StructType([T.StructField("query_id", T.LongType()),
-                                 T.StructField("qv", T.ArrayType(T.FloatType())),
-                                 T.StructField("cluster", T.IntegerType())])
-
-    def nearest_clusters(batches):
-        cs = bc.value
-        m = min(n_probe, len(cs))
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            v = np.stack(pdf["qv"].to_numpy()).astype(np.float64)
-            dist = ((v[:, None, :] - cs[None, :, :]) ** 2).sum(axis=2)
-            near = np.argsort(dist, axis=1, kind="stable")[:, :m]
-            rows = np.repeat(np.arange(len(pdf)), m)
-            yield pd.DataFrame({"query_id": pdf["query_id"].to_numpy()[rows],
-                                "qv": pdf["qv"].to_numpy()[rows],
-                                "cluster": near.reshape(-1).astype(np.int32)})
-
-    probes = q.mapInPandas(nearest_clusters, probe_schema)
-    cand = probes.join(assigned, "cluster").select(
-        "query_id", "doc_id", F.sqrt(sq_distance(F.col("qv"), F.col("embedding"))).alias("distance"))
-    w = Window.partitionBy("query_id").orderBy("distance", "doc_id")
-    ranked = cand.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
-    return ranked.select("query_id", F.col("rank").cast("int"), "doc_id", "distance")
+                 n_probe: int = N_PROBE) -> DataFrame:
+    """Inverted-file approximate search: every document belongs to the nearest of
+    `n_lists` documents drawn by hash, and a query is compared with those of its
+    `n_probe` nearest lists. Distances returned are exact.
+
+    By default there are as many lists as the square root of the number of documents, so
+    both the lists' centers, which every task gets, and a list's length grow with that root."""
+    d = _vectors(docs, doc_id, vector, "doc_id")
+    q = _vectors(queries, query_id, vector, "query_id").dropDuplicates(["query_id"])
+    drawn = d.orderBy(F.xxhash64("doc_id"), "doc_id").limit(n_lists or math.isqrt(d.count()) + 1)
+    centers = np.array([row["embedding"] for row in drawn.select("embedding").collect()], np.float32)
+    if not len(centers):
+        return _top_k_by_cell(q.withColumn("cell", F.lit(0)), d.withColumn("cell", F.lit(0)), k)
+    return _top_k_by_cell(nearest_cells(q, centers, n_probe), cut_lineage(nearest_cells(d, centers, 1), "case-lists"), k)
 
 
 def assemble_context(hits: DataFrame, query_id: str = "request_id") -> DataFrame:
