@@ -23,19 +23,23 @@ TOKEN = re.compile(r"\w\w+", re.UNICODE)
 
 
 def hashing_encoder(dim: int = 384) -> Callable[[list], np.ndarray]:
-    """Signed feature hashing of lower-cased word tokens, L2-normalised. Texts
-    with no token get the zero vector."""
+    """Signed feature hashing of lower-cased word tokens, or of characters in a text
+    without a word of two letters. Every vector has unit length; where nothing is
+    left to normalise, as in an empty text, it is the first axis."""
     def encode(texts: list) -> np.ndarray:
         out = np.zeros((len(texts), dim), dtype=np.float32)
         for i, t in enumerate(texts):
             if not t:
+                out[i, 0] = 1.0
                 continue
-            for tok in TOKEN.findall(t.lower()):
+            for tok in TOKEN.findall(t.lower()) or t.lower():
                 h = xxhash.xxh64_intdigest(tok)
                 out[i, h % dim] += 1.0 if (h >> 63) & 1 else -1.0
             n = np.linalg.norm(out[i])
             if n > 0:
                 out[i] /= n
+            else:
+                out[i, 0] = 1.0
         return out
     return encode
 

@@ -121,10 +121,23 @@ def input_tag(tables_dir: str) -> str:
     return hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:12]
 
 
+def input_version(spark: SparkSession, tables_dir: str) -> str:
+    """Short name for an input folder and the present state of its tables: it changes when
+    a table's files do, so results kept under it are never those of older rows."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(tables_dir)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    state = []
+    for entry in files.listStatus(folder):
+        if entry.getPath().getName().endswith(".parquet"):
+            size = files.getContentSummary(entry.getPath())
+            state.append((entry.getPath().getName(), entry.getModificationTime(), size.getLength(), size.getFileCount()))
+    return f"{input_tag(tables_dir)}-{hashlib.sha1(repr(sorted(state)).encode()).hexdigest()[:12]}"
+
+
 def clean_outputs(spark: SparkSession, tables_dir: str) -> dict:
     """Paths of the cleaning job's outputs for the raw load in `tables_dir`,
-    running the job once per session and input folder."""
-    tag = input_tag(tables_dir)
+    running the job once per session and state of the tables."""
+    tag = input_version(spark, tables_dir)
     memo = (spark.sparkContext.applicationId, tag)
     if memo not in _RUNS:
         out_dir = job_path(spark, "clean_tickets", tag)

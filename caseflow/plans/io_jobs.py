@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseflow.plans.clean_sql import CLEAN_TICKETS_SQL
-from caseflow.plans.cleaning import cleaned_tickets, input_tag
+from caseflow.plans.cleaning import cleaned_tickets, input_version
 from caseflow.rules import DATE_FIELDS, FLAG_FIELDS, TICKET_FIELDS
 from caseflow.session import job_path, read_table
 from caseflow.sources import csv_lines as CL
@@ -35,7 +35,7 @@ def run_export_parse(lines: DataFrame, out_dir: str) -> dict:
 
 def parse_ticket_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One text row per export record, named by each file's header."""
-    out = job_path(spark, "ticket_exports", input_tag(tables_dir))
+    out = job_path(spark, "ticket_exports", input_version(spark, tables_dir))
     paths = run_export_parse(read_table(spark, tables_dir, "ticket_exports"), out)
     return spark.read.parquet(paths["records"])
 
@@ -43,12 +43,12 @@ def parse_ticket_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
 def export_cleaned_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write cleaned tickets as CSV (replacing earlier output) and read them back."""
     cleaned = cleaned_tickets(spark, tables_dir)
-    path = W.write_csv(cleaned, job_path(spark, "cleaned_csv", input_tag(tables_dir)))
+    path = W.write_csv(cleaned, job_path(spark, "cleaned_csv", input_version(spark, tables_dir)))
     return W.read_csv(spark, path, cleaned.schema)
 
 
 def warehouse_path(spark: SparkSession, tables_dir: str) -> str:
-    return job_path(spark, "warehouse", input_tag(tables_dir), "tickets")
+    return job_path(spark, "warehouse", input_version(spark, tables_dir), "tickets")
 
 
 _LOADS: dict = {}
@@ -57,7 +57,7 @@ _LOADS: dict = {}
 def load_warehouse(spark: SparkSession, tables_dir: str) -> tuple[str, int]:
     """Run the warehouse load once per session: check the key, replace the
     table, return its path and the source row count."""
-    memo = (spark.sparkContext.applicationId, input_tag(tables_dir))
+    memo = (spark.sparkContext.applicationId, input_version(spark, tables_dir))
     if memo not in _LOADS:
         path = warehouse_path(spark, tables_dir)
         n = W.load_parquet_table(W.warehouse_types(cleaned_tickets(spark, tables_dir)), path)
@@ -69,17 +69,14 @@ def load_ticket_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed warehouse table of the cleaned tickets, written and read back; the
     loaded row count is verified against the source."""
     path = warehouse_path(spark, tables_dir)
-    n = W.load_parquet_table(W.warehouse_types(cleaned_tickets(spark, tables_dir)), path)
-    loaded = spark.read.parquet(path)
-    if loaded.count() != n:
-        raise RuntimeError("warehouse row count differs from the source")
-    return loaded
+    W.load_parquet_table(W.warehouse_types(cleaned_tickets(spark, tables_dir)), path)
+    return W.read_parquet_table(spark, path)
 
 
 def ticket_load_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Source rows, rows read back from the warehouse, and whether they match."""
     path, n = load_warehouse(spark, tables_dir)
-    loaded = spark.read.parquet(path).count()
+    loaded = W.read_parquet_table(spark, path).count()
     src = cleaned_tickets(spark, tables_dir).count()
     return spark.createDataFrame([(src, loaded, src == loaded)],
                                  "source_rows bigint, loaded_rows bigint, matches boolean")
@@ -88,7 +85,7 @@ def ticket_load_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def first_tickets_by_key(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
     """The n warehouse rows with the smallest ticket ids."""
     path, _ = load_warehouse(spark, tables_dir)
-    return spark.read.parquet(path).orderBy("ticket_id").limit(n)
+    return W.read_parquet_table(spark, path).orderBy("ticket_id").limit(n)
 
 
 _WITH = f"WITH cleaned AS ({CLEAN_TICKETS_SQL})"

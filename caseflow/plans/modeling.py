@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -23,10 +24,10 @@ from caseflow.operators import models as M
 from caseflow.operators import prep as P
 from caseflow.operators import text as X
 from caseflow.plans.clean_sql import CLEAN_TICKETS_SQL
-from caseflow.plans.cleaning import cleaned_tickets, input_tag
+from caseflow.plans.cleaning import cleaned_tickets, input_version
 from caseflow.plans.model_prep import SQL_HASH
 from caseflow.rules import CATEGORICAL_FEATURES, MEASURE_FIELDS
-from caseflow.session import cut_lineage, job_path, spread
+from caseflow.session import cut_lineage, job_path
 
 TARGETS = ("category", "priority")
 
@@ -46,7 +47,8 @@ class TargetFeatures:
 
 
 def _label_codes(df: DataFrame) -> tuple[list, DataFrame]:
-    labels = sorted(r["label"] for r in df.select("label").distinct().collect())
+    """The labels of the training rows in sorted order, and `df` with their codes; other labels get none."""
+    labels = sorted(r["label"] for r in df.filter(~F.col("is_test")).select("label").distinct().collect())
     mapping = F.create_map(*[x for i, lab in enumerate(labels) for x in (F.lit(lab), F.lit(float(i)))])
     return labels, df.withColumn("label_index", F.element_at(mapping, F.col("label")))
 
@@ -85,12 +87,10 @@ def text_metadata_features(cleaned: DataFrame, target: str, preset: X.TextPreset
 
     feats = tfidf.transform(rows, "terms", "_text_vec")
     feats = P.fill_values(feats, medians)
-    dummy_cols = []
-    for c in categorical:
-        for lev in levels[c][1:]:
-            name = f"_d_{len(dummy_cols)}"
-            feats = feats.withColumn(name, F.coalesce((F.col(c) == F.lit(lev)).cast("double"), F.lit(0.0)))
-            dummy_cols.append(name)
+    dummies = [F.coalesce((F.col(c) == F.lit(lev)).cast("double"), F.lit(0.0))
+               for c in categorical for lev in levels[c][1:]]
+    dummy_cols = [f"_d_{i}" for i in range(len(dummies))]
+    feats = feats.withColumns(dict(zip(dummy_cols, dummies)))
     inputs = ["_text_vec", *numeric, *dummy_cols]
     assembler = VectorAssembler(inputCols=inputs, outputCol="features", handleInvalid="keep")
     out = assembler.transform(feats)
@@ -105,7 +105,7 @@ _FEATURES: dict = {}
 
 def shared_features(spark: SparkSession, tables_dir: str, target: str) -> TargetFeatures:
     """The persisted feature set of one target, built once per session."""
-    memo = (spark.sparkContext.applicationId, input_tag(tables_dir), target)
+    memo = (spark.sparkContext.applicationId, input_version(spark, tables_dir), target)
     if memo not in _FEATURES:
         _FEATURES[memo] = text_metadata_features(cleaned_tickets(spark, tables_dir), target)
     return _FEATURES[memo]
@@ -117,7 +117,7 @@ def train_text_metadata_model(spark: SparkSession, tables_dir: str) -> DataFrame
     parts = []
     for t in TARGETS:
         tf = shared_features(spark, tables_dir, t)
-        save_feature_state(spark, tf, job_path(spark, "text_metadata", input_tag(tables_dir), t))
+        save_feature_state(spark, tf, job_path(spark, "text_metadata", input_version(spark, tables_dir), t))
         nonzero = F.size(F.filter(vector_to_array("features"), lambda x: x != 0)).cast("int")
         parts.append(tf.frame.select("ticket_id", F.lit(t).alias("target"), "is_test", "label",
                                      F.lit(tf.n_features).alias("n_features"), nonzero.alias("nonzero")))
@@ -169,8 +169,7 @@ def fit_and_predict(tf: TargetFeatures, name: str) -> tuple[DataFrame, float, ob
         pred = M.knn_predict(train, test, k=5).join(test.select("ticket_id", "label"), "ticket_id")
         pred = cut_lineage(pred)
         return _decode(pred, tf.labels, tf.target, name), time.perf_counter() - start, None
-    # One tree is one series of jobs, so its rows are spread over all cores; other learners run several fits at once.
-    train = (spread(train) if name == "decision_tree" else M.right_size(train)).persist()
+    train = M.right_size(train, len(tf.labels) if name == "linear_svm" else 1).persist()
     fitted = M.fit_timed(name, _estimator(name, train.count()), train)
     train.unpersist()
     pred = fitted.model.transform(test)
@@ -183,10 +182,10 @@ _FITS: dict = {}
 def fitted_predictions(spark: SparkSession, tables_dir: str, target: str, name: str) -> tuple[DataFrame, float]:
     """Test predictions and fit seconds of one learner on one target's shared
     features, fitted once per session and written to the work folder."""
-    memo = (spark.sparkContext.applicationId, input_tag(tables_dir), target, name)
+    memo = (spark.sparkContext.applicationId, input_version(spark, tables_dir), target, name)
     if memo not in _FITS:
         pred, seconds, _ = fit_and_predict(shared_features(spark, tables_dir, target), name)
-        path = job_path(spark, "predictions", input_tag(tables_dir), target, name)
+        path = job_path(spark, "predictions", input_version(spark, tables_dir), target, name)
         pred.write.mode("overwrite").parquet(path)
         _FITS[memo] = (path, seconds)
     path, seconds = _FITS[memo]
@@ -402,7 +401,7 @@ _TRIAGE: dict = {}
 
 
 def triage_models(spark: SparkSession, tables_dir: str) -> tuple[TriageModels, DataFrame]:
-    memo = (spark.sparkContext.applicationId, input_tag(tables_dir))
+    memo = (spark.sparkContext.applicationId, input_version(spark, tables_dir))
     if memo not in _TRIAGE:
         _TRIAGE[memo] = fit_triage(cleaned_tickets(spark, tables_dir))
     return _TRIAGE[memo]
@@ -435,14 +434,18 @@ TRIAGE_COMPONENTS = ("category_model", "priority_model", "vocabulary", "category
 
 
 def triage_components_present(spark: SparkSession, path: str) -> dict:
-    present = {}
-    for c in TRIAGE_COMPONENTS:
+    """Whether each saved component can be read; a model needs the part of every class."""
+    def readable(*parts: str) -> DataFrame | None:
         try:
-            spark.read.parquet(os.path.join(path, c)) if not c.endswith("_model") else \
-                spark.read.parquet(os.path.join(path, c, "class_0000", "data"))
-            present[c] = True
-        except Exception:
-            present[c] = False
+            return spark.read.parquet(os.path.join(path, *parts))
+        except AnalysisException:
+            return None
+
+    present = {c: readable(c) is not None for c in TRIAGE_COMPONENTS if not c.endswith("_model")}
+    for t in TARGETS:
+        labels = readable(f"{t}_labels")
+        classes = range(labels.count() if labels else 1)
+        present[f"{t}_model"] = all(readable(f"{t}_model", f"class_{i:04d}", "data") is not None for i in classes)
     return present
 
 
@@ -467,7 +470,7 @@ def train_triage_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per target: training and test rows, accuracy and macro F1 on the test
     rows. The models, vocabulary, label orders and per-class report are saved."""
     tm, feats = triage_models(spark, tables_dir)
-    path = job_path(spark, "triage_models", input_tag(tables_dir))
+    path = job_path(spark, "triage_models", input_version(spark, tables_dir))
     save_triage(spark, tm, path)
     preds = cut_lineage(triage_predictions(tm, feats))
     MT.classification_report(preds).write.mode("overwrite").parquet(os.path.join(path, "classification_report"))
@@ -481,7 +484,7 @@ def train_triage_models(spark: SparkSession, tables_dir: str) -> DataFrame:
 def reload_triage_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Save the triage models, reload them and compare test predictions."""
     tm, feats = triage_models(spark, tables_dir)
-    path = job_path(spark, "triage_models_reload", input_tag(tables_dir))
+    path = job_path(spark, "triage_models_reload", input_version(spark, tables_dir))
     save_triage(spark, tm, path)
     present = triage_components_present(spark, path)
     reloaded = load_triage(spark, path)
@@ -581,7 +584,7 @@ def train_tabular_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     target; each fitted recipe and its per-class report are saved."""
     cleaned = cleaned_tickets(spark, tables_dir).filter(
         F.col("category").isNotNull() & F.col("priority").isNotNull())
-    base = job_path(spark, "tabular_models", input_tag(tables_dir))
+    base = job_path(spark, "tabular_models", input_version(spark, tables_dir))
     preds = []
     for t in TARGETS:
         labelled = cleaned.withColumn("label", F.col(t))

@@ -18,7 +18,7 @@ from caseflow.operators.features import (
     service_bins, status_flags, time_features,
 )
 from caseflow.plans.clean_sql import CLEAN_TICKETS_SQL, sql_q
-from caseflow.plans.cleaning import cleaned_tickets, input_tag
+from caseflow.plans.cleaning import cleaned_tickets, input_version
 from caseflow.rules import TICKET_FIELDS
 from caseflow.session import job_path
 
@@ -113,7 +113,7 @@ def write_engineered(cleaned: DataFrame, out_path: str) -> str:
 
 def engineer_ticket_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The engineered ticket table, written and read back."""
-    out = job_path(spark, "engineered", input_tag(tables_dir))
+    out = job_path(spark, "engineered", input_version(spark, tables_dir))
     return spark.read.parquet(write_engineered(cleaned_tickets(spark, tables_dir), out))
 
 

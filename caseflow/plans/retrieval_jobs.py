@@ -4,6 +4,8 @@ the junk-text gate, neighbour voting and duplicate-case detection."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -13,7 +15,7 @@ from caseflow.operators import gate as G
 from caseflow.operators import retrieval as R
 from caseflow.operators.embedding import embed_column
 from caseflow.plans.clean_sql import SQL_TOKENS, sql_q, sql_strip
-from caseflow.plans.cleaning import input_tag
+from caseflow.plans.cleaning import input_version
 from caseflow.session import job_path, read_table
 
 
@@ -38,12 +40,12 @@ BUILD_CASE_DOCUMENTS_SQL = f"SELECT doc_id, page_content, metadata FROM ({_DOCS_
 
 
 def write_case_index(cases: DataFrame, vectors: DataFrame, path: str) -> str:
-    """Write the document table (documents + stand-in embeddings), replacing it.
+    """Write the document table (documents + stand-in embeddings) to a new folder.
     Both inputs are keyed by case id, so this is one shuffle join on a unique
     key."""
     docs = R.case_documents(cases).join(
         vectors.select(F.col("case_id").alias("doc_id"), "embedding"), "doc_id")
-    docs.write.mode("overwrite").parquet(path)
+    docs.write.parquet(path)
     return path
 
 
@@ -52,25 +54,26 @@ def open_case_index(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def new_case_index(spark: SparkSession, tables_dir: str) -> str:
+    """Builds the case index in a folder of its own, so indexes in use stay readable."""
+    return write_case_index(read_table(spark, tables_dir, "case_history"), read_table(spark, tables_dir, "case_vectors"),
+                            job_path(spark, "case_index", input_version(spark, tables_dir), uuid.uuid4().hex))
+
+
 _INDEXES: dict = {}
 
 
 def case_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The case index for `tables_dir`, built once per session and reopened."""
-    memo = (spark.sparkContext.applicationId, input_tag(tables_dir))
+    memo = (spark.sparkContext.applicationId, input_version(spark, tables_dir))
     if memo not in _INDEXES:
-        path = job_path(spark, "case_index", input_tag(tables_dir))
-        _INDEXES[memo] = write_case_index(read_table(spark, tables_dir, "case_history"),
-                                          read_table(spark, tables_dir, "case_vectors"), path)
+        _INDEXES[memo] = new_case_index(spark, tables_dir)
     return open_case_index(spark, _INDEXES[memo])
 
 
 def index_case_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The searchable case table: documents with their embeddings."""
-    path = job_path(spark, "case_index", input_tag(tables_dir))
-    write_case_index(read_table(spark, tables_dir, "case_history"),
-                     read_table(spark, tables_dir, "case_vectors"), path)
-    return open_case_index(spark, path)
+    return open_case_index(spark, new_case_index(spark, tables_dir))
 
 
 INDEX_CASE_HISTORY_SQL = (
@@ -157,9 +160,10 @@ WHERE r.text IS NOT NULL AND {sql_strip('r.text')} <> ''
 """
 
 
-def suggest_resolutions(spark: SparkSession, tables_dir: str) -> DataFrame:
+def suggest_resolutions(spark: SparkSession, tables_dir: str, generator=None) -> DataFrame:
     """Suggested resolution and sources for every request: the nearest case's
-    resolution (offline generator) or the no-solution sentence."""
+    resolution, or the no-solution sentence. With a `generator` of answers from
+    prompts, its reply is the answer, and a column `error` tells why one failed."""
     req = distinct_requests(spark, tables_dir).select("request_id", "text")
     hits = _hits(spark, tables_dir)
     cases = read_table(spark, tables_dir, "case_history").select(F.col("case_id").alias("doc_id"),
@@ -172,7 +176,11 @@ def suggest_resolutions(spark: SparkSession, tables_dir: str) -> DataFrame:
         .otherwise(F.lit(R.NO_SOLUTION))
     sources = F.when(is_blank, F.lit(None)).otherwise(
         F.coalesce(F.col("sources"), F.array().cast("array<string>")))
-    return out.select("request_id", answer.alias("answer"), sources.alias("sources"))
+    suggested = out.select("request_id", answer.alias("answer"), sources.alias("sources"))
+    if generator is None:
+        return suggested
+    replies = generate_resolutions(spark, tables_dir, generator)
+    return suggested.drop("answer").join(replies, "request_id", "left").select("request_id", "answer", "sources", "error")
 
 
 _BLANK_R = f"(r.text IS NULL OR {sql_strip('r.text')} = '')"

@@ -18,7 +18,8 @@ from caseflow.streaming.tables import parquet_stream
 
 
 def _base(spark: SparkSession, tables_dir: str, name: str) -> str:
-    return job_path(spark, "streams", spark.sparkContext.applicationId, input_tag(tables_dir), name)
+    """Folder of a stream's table and checkpoint, the same in every application, so a new one resumes."""
+    return job_path(spark, "streams", input_tag(tables_dir), name)
 
 
 def _stream(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:

@@ -3,6 +3,8 @@ typed warehouse table (Parquet by default, or a JDBC database)."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -88,16 +90,44 @@ def check_primary_key(df: DataFrame, key: str = "ticket_id") -> int:
     return row["rows"]
 
 
+def _loads(spark: SparkSession, path: str):
+    """The file system of the table at `path`, and the names of its finished loads in order."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    names = [entry.getPath().getName() for entry in files.listStatus(folder)] if files.exists(folder) else []
+    return files, sorted(name for name in names if name.startswith("load-"))
+
+
 def load_parquet_table(df: DataFrame, path: str, key: str = "ticket_id") -> int:
-    """Check the key, then replace the table at `path`; the key is recorded in
-    the Parquet metadata of the table's schema. Returns the source row count."""
+    """Check the key and replace the table at `path` as one unit. Returns the source row count.
+
+    The rows are written beside the table's earlier loads and become the current one by a
+    rename, once their count is that of the source. So a failed load leaves the table as it
+    was, and earlier loads stay for those who read them. The key is recorded in the Parquet
+    metadata of the table's schema."""
     n = check_primary_key(df, key)
-    meta = {"primary_key": key}
-    keyed = df.withColumn(key, F.col(key).alias(key, metadata=meta))
-    keyed.write.mode("overwrite").parquet(path)
+    spark = df.sparkSession
+    staged = f"{path}/staged-{uuid.uuid4().hex}"
+    df.withColumn(key, F.col(key).alias(key, metadata={"primary_key": key})).write.parquet(staged)
+    written = spark.read.parquet(staged).count()
+    if written != n:
+        raise RuntimeError(f"{written} rows were written of {n}")
+    files, loads = _loads(spark, path)
+    number = int(loads[-1].removeprefix("load-")) + 1 if loads else 1
+    as_path = spark._jvm.org.apache.hadoop.fs.Path
+    if not files.rename(as_path(staged), as_path(f"{path}/load-{number:09d}")):
+        raise RuntimeError(f"load {number} of {path} could not be made the current one")
     return n
 
 
+def read_parquet_table(spark: SparkSession, path: str) -> DataFrame:
+    """The current load of the table at `path`."""
+    _, loads = _loads(spark, path)
+    if not loads:
+        raise FileNotFoundError(f"no finished load under {path}")
+    return spark.read.parquet(f"{path}/{loads[-1]}")
+
+
 def load_jdbc_table(df: DataFrame, url: str, table: str, properties: dict, key: str = "ticket_id",
                     batch_size: int = 1000) -> int:
     """Check the key, replace the database table (multi-row inserts of
@@ -115,10 +145,3 @@ def load_jdbc_table(df: DataFrame, url: str, table: str, properties: dict, key:
     finally:
         conn.close()
     return n
-
-
-def primary_key_of(spark: SparkSession, path: str) -> str | None:
-    for field in spark.read.parquet(path).schema.fields:
-        if field.metadata.get("primary_key"):
-            return field.metadata["primary_key"]
-    return None

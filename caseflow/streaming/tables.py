@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The table at `path`, or an empty frame with `schema` when absent."""
+    """The table at `path`, or an empty frame with `schema` when no file of it was written yet."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return spark.createDataFrame([], schema)
 
 

@@ -3,8 +3,6 @@ ticket ids, and per-batch arrival monitoring."""
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -93,7 +91,3 @@ def start_daily_arrivals(stream: DataFrame, out_path: str, checkpoint: str, avai
         lambda df, _id: df.write.mode("overwrite").parquet(out_path))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
-
-
-def checkpoint_dir(base: str, name: str) -> str:
-    return os.path.join(base, "_checkpoints", name)

@@ -18,6 +18,7 @@ def _majority_share(preds):
 
 def test_triage_models_reload_and_beat_majority(spark, tiny, scratch):
     tm, feats = modeling.fit_triage(cleaned_tickets(spark, tiny), M.BoostingPreset(rounds=10, depth=4, rate=0.3))
+    assert {trees.getNumTrees for model in tm.models.values() for trees in model.models} == {10}
     before = modeling.triage_predictions(tm, feats).cache()
     path = os.path.join(scratch, "triage")
     modeling.save_triage(spark, tm, path)
