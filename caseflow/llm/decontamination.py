@@ -1,14 +1,13 @@
 """Benchmark decontamination: finds documents that hold a benchmark item, edited or not.
 
-A random walk embeds a word sequence so that a small edit distance becomes a small Hamming
-distance: at each step the walk emits the word it stands on, and a random bit of that word
-says whether it moves on, so two sequences fall back into step after an edit. Comparing a
-few sampled steps is then a hash lookup. Many walks, started at every word of a document and
-of every item, reach high recall; each candidate is verified by its exact edit distance."""
+An item that may have k edits is cut into k + 1 pieces. Edits can't touch them all, so every
+copy within the limit holds one piece as it is, and looking up each stretch of a document
+among the pieces finds every copy. Each candidate is verified by its exact edit distance."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -19,13 +18,13 @@ from caseflow.llm.columns import packed
 from caseflow.llm.edits import WORD_BYTES, fewest_edits, positions
 
 MIN_SIMILARITY = 0.8
-#: Walks, steps in each, and steps compared beside the first.
-WALKS, STEPS, SAMPLED = 4, 12, 3
-#: A shorter item says too little to tell a leak from ordinary text, and is not searched for.
-MIN_ITEM_WORDS = 8
+#: Words of a piece that are looked up; longer pieces are cut to so many.
+PIECE_WORDS = 4
+#: One or two words are no passage: they come in ordinary text without being copied.
+MIN_ITEM_WORDS = 3
 #: Items searched for in one pass over the documents.
 ITEMS_PER_PASS = 50_000
-#: Words that a task walks over at once.
+#: Words that a task searches at once.
 WORDS_AT_ONCE = 1 << 19
 
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -36,9 +35,37 @@ def words_of(text: str) -> list[bytes]:
     return text.lower().encode().translate(WORD_BYTES).split()
 
 
+def pieces(size: int, edits: int) -> list[tuple[int, int]]:
+    """Begin and length of the looked-up stretches of an item: one more than it may have edits."""
+    cuts = [size * i // (edits + 1) for i in range(edits + 2)]
+    return [(begin, min(end - begin, PIECE_WORDS)) for begin, end in pairwise(cuts) if begin < end]
+
+
+def extended(mixed: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Hashes of stretches of words after one more word each."""
+    return (mixed ^ mixed >> np.uint64(29)) * MIX + words.astype(np.uint64)
+
+
+@dataclass
+class PieceTable:
+    """Hashes of the pieces of one length in order, whose they are, and a quick test for most others."""
+
+    hashes: np.ndarray
+    items: np.ndarray
+    begins: np.ndarray
+
+    def __post_init__(self) -> None:
+        order = np.argsort(self.hashes, kind="stable")
+        self.hashes, self.items, self.begins = self.hashes[order], self.items[order], self.begins[order]
+        bits = max(10, (16 * len(self.hashes)).bit_length())
+        self.shift = np.uint64(64 - bits)
+        self.likely = np.zeros(1 << bits, bool)
+        self.likely[self.hashes * MIX >> self.shift] = True
+
+
 @dataclass
 class ItemIndex:
-    """Benchmark items as word codes, and where the walks over them lead."""
+    """Benchmark items as word codes, and their pieces by length."""
 
     ids: list[int]
     items: list[np.ndarray]
@@ -46,72 +73,49 @@ class ItemIndex:
     min_similarity: float = MIN_SIMILARITY
 
     def __post_init__(self) -> None:
-        random = np.random.default_rng(7)
-        self.bits = random.integers(0, 2**63, (WALKS, len(self.codes) + 1), np.int64)
-        self.sampled = [np.sort(random.choice(np.arange(1, STEPS), SAMPLED, replace=False)) for _ in range(WALKS)]
         self.masks = [positions(item.tolist()) for item in self.items]
-        # Items end in zeros, the code of words that no item has, so that no walk leaves them unnoticed.
-        gap = np.zeros(STEPS, np.int64)
-        joined = np.concatenate([part for item in self.items for part in (item, gap)] or [gap])
-        owner = np.repeat(np.arange(len(self.items)), [len(item) + STEPS for item in self.items])
-        starts = np.cumsum([0, *(len(item) + STEPS for item in self.items)])
-        self.tables = []
-        for walk in range(WALKS):
-            at, begins, hashes = self.walk(joined, walk)
-            order = np.argsort(hashes, kind="stable")
-            at = at[order]
-            self.tables.append((hashes[order], owner[at], at - starts[owner[at]], np.unique(begins)))
-
-    def walk(self, words: np.ndarray, walk: int, begins: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
-        """Start, hash of the first two and hash of all compared words, for each walk over item words only.
-
-        A walk that still stands on the word it compared before compares nothing new, and is dropped. With `begins`, walks whose first two compared words start no item's walk end early."""
-        moves = self.bits[walk][words]
-        start = np.nonzero(words)[0]
-        start = start[start < len(words) - STEPS]
-        at, mixed = start, words[start].astype(np.uint64) * MIX
-        first, before = mixed, start
-        for step in range(self.sampled[walk][-1] + 1):
-            if step in self.sampled[walk]:
-                word = words[at]
-                mixed = (mixed ^ mixed >> np.uint64(29)) * MIX + word.astype(np.uint64)
-                going = (word > 0) & (at > before)
-                if step == self.sampled[walk][0]:
-                    first = mixed
-                    if begins is not None:
-                        going &= begins[(mixed * MIX >> np.uint64(44)).astype(np.int64)]
-                start, at, mixed, first = start[going], at[going], mixed[going], first[going]
-                before = at
-            at = at + (moves[at] >> step & 1)
-        return start, first, mixed
-
-    def filters(self) -> list[np.ndarray]:
-        """For each walk, which hashes of two words can begin an item's walk."""
-        made = []
-        for *_, begins in self.tables:
-            table = np.zeros(1 << 20, bool)
-            table[(begins * MIX >> np.uint64(44)).astype(np.int64)] = True
-            made.append(table)
-        return made
-
-    def search(self, texts: list[list[int]], filters: list[np.ndarray]) -> list[list[tuple[int, int]]]:
+        found: dict[int, list[tuple[int, int]]] = {}
+        for i, item in enumerate(self.items):
+            for begin, length in pieces(len(item), self.allowed(len(item))):
+                found.setdefault(length, []).append((i, begin))
+        self.tables = {}
+        for length, places in found.items():
+            words = np.array([self.items[i][begin:begin + length] for i, begin in places])
+            mixed = np.zeros(len(words), np.uint64)
+            for word in words.T:
+                mixed = extended(mixed, word)
+            self.tables[length] = PieceTable(mixed, *np.array(places).T)
+
+    def allowed(self, size: int) -> int:
+        """Edits that a copy of an item of `size` words may have."""
+        return int((1 - self.min_similarity) * size + 1e-9)
+
+    def search(self, texts: list[list[int]]) -> list[list[tuple[int, int]]]:
         """(item id, edits) of the items found in each text, given as word codes."""
-        sizes = [len(text) for text in texts]
+        sizes = np.array([len(text) for text in texts])
         ends = np.cumsum(sizes)
-        words = np.array([code for text in texts for code in text] + [0] * (STEPS + 1), np.int64)
-        places = []
-        for walk, (hashes, items, offsets, _) in enumerate(self.tables):
-            start, _, mixed = self.walk(words, walk, filters[walk])
-            low, high = np.searchsorted(hashes, mixed, "left"), np.searchsorted(hashes, mixed, "right")
+        words = np.array([code for text in texts for code in text] + [0] * PIECE_WORDS, np.int64)
+        places = [np.zeros((0, 3), np.int64)]
+        start = np.arange(len(words) - PIECE_WORDS)
+        mixed = np.zeros(len(start), np.uint64)
+        for length in range(1, max(self.tables, default=0) + 1):
+            word = words[start + length - 1]
+            known = word > 0  # a word that no item has ends every stretch
+            start, mixed = start[known], extended(mixed[known], word[known])
+            if length not in self.tables:
+                continue
+            table = self.tables[length]
+            likely = np.nonzero(table.likely[mixed * MIX >> table.shift])[0]
+            low, high = (np.searchsorted(table.hashes, mixed[likely], side) for side in ("left", "right"))
             times = high - low
-            hit = np.repeat(np.arange(len(start)), times)
-            row = np.arange(len(hit)) - np.repeat(np.cumsum(times) - times, times) + low[hit]
-            text = np.searchsorted(ends, start[hit], "right")
-            places.append(np.column_stack([text, items[row], start[hit] - (ends[text] - np.array(sizes)[text]) - offsets[row]]))
+            hit = np.repeat(start[likely], times)
+            row = np.arange(len(hit)) - np.repeat(np.cumsum(times) - times - low, times)
+            text = np.searchsorted(ends, hit, "right")
+            places.append(np.column_stack([text, table.items[row], hit - (ends - sizes)[text] - table.begins[row]]))
         found: list[dict[int, int]] = [{} for _ in texts]
         for text, item, begin in np.unique(np.concatenate(places), axis=0).tolist():
             size = len(self.items[item])
-            allowed = int((1 - self.min_similarity) * size + 1e-9)
+            allowed = self.allowed(size)
             if found[text].get(self.ids[item], allowed + 1) == 0:
                 continue
             near = texts[text][max(0, begin - allowed):max(0, begin + size + allowed)]
@@ -124,20 +128,20 @@ class ItemIndex:
 
 def leaks_in(index: ItemIndex, docs: DataFrame) -> Column:
     """A function of a text column that gives the items it holds, as array<struct<item_id, edits>>."""
-    shared = docs.sparkSession.sparkContext.broadcast((index, index.filters()))
+    shared = docs.sparkSession.sparkContext.broadcast(index)
 
     @F.pandas_udf("array<struct<item_id: long, edits: int>>")
     def leaks(texts: pd.Series) -> pd.Series:
-        own, filters = shared.value
+        own = shared.value
         out, waiting, size = [], [], 0
         code = own.codes.get
         for text in texts:
             waiting.append([code(word, 0) for word in words_of(text or "")])
             size += len(waiting[-1])
             if size >= WORDS_AT_ONCE:
-                out += own.search(waiting, filters)
+                out += own.search(waiting)
                 waiting, size = [], 0
-        out += own.search(waiting, filters) if waiting else []
+        out += own.search(waiting) if waiting else []
         return pd.Series([[{"item_id": i, "edits": edits} for i, edits in one] for one in out], dtype=object)
 
     return leaks
@@ -164,7 +168,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_similarity: float = MI
     """(doc_id, item_id, edits): the benchmark items that each document holds.
 
     An item counts as held if at most a fifth of its words need an edit to match a stretch of
-    the text. NULL and empty texts hold none; so do all if the benchmark is empty. Repeated
+    the text; every such item of three words or more is found, one of fewer than five only
+    where it stands unchanged. NULL and empty texts hold none; so do all if the benchmark is empty. Repeated
     rows each give their finds; repeated item ids give their best; other columns are ignored."""
     row = F.col("row")
     found = docs.sparkSession.createDataFrame([], f"doc_id {docs.schema[key].dataType.simpleString()}, item_id long, edits int")

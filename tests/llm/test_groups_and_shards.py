@@ -89,6 +89,21 @@ def test_leaks_are_found_despite_edits(spark):
     assert decontamination.find_leaks(table, benchmark.limit(0)).count() == 0
 
 
+def test_short_items_are_all_found(spark):
+    random.seed(8)
+    items = [[f"r{random.randrange(400)}" for _ in range(3 + i % 18)] for i in range(360)]
+    docs = []
+    for i, item in enumerate(items):
+        edited = list(item)
+        for at in random.sample(range(len(item)), len(item) // 5):
+            edited[at] = "new"
+        docs += [(i, " ".join(["so", *item, "then"])), (1000 + i, " ".join(["so", *edited, "then"]))]
+    benchmark = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string")
+    found = {(row.doc_id, row.item_id): row.edits for row in decontamination.find_leaks(
+        spark.createDataFrame(docs, "doc_id long, text string"), benchmark).collect()}
+    assert all(found[i, i] == 0 and found[1000 + i, i] == len(item) // 5 for i, item in enumerate(items))
+
+
 def test_nearly_equal_lines_stay_once(spark):
     line = " ".join(f"word{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(60))
     rows = [(2, f"{line} 17.\nshort one\n{line}"), (1, f"own line of five words\n{line.upper()} 99!"), (3, f"short one\nown line, of five words"),
