@@ -49,6 +49,15 @@ def test_quality_keeps_prose_and_drops_junk(spark):
     assert quality_rules.quality_rules(docs.limit(0)).count() == 0
 
 
+def test_prose_of_every_language_can_be_kept(spark):
+    words = {"ru": "и в не на дом река", "el": "και το να είναι σπίτι", "ar": "في من على البيت", "pl": "jest się na domu", "fi": "talo joki metsä"}
+    rows = [(lang, " ".join(f"{word}{i if at > 2 else ''}" for i in range(30) for at, word in enumerate([f"{own.split()[-1]}{i}", *own.split()])))
+            for lang, own in words.items()]
+    docs = spark.createDataFrame([*rows, ("en", rows[-1][1]), (None, rows[-1][1])], "lang string, text string")
+    assert [row.lang for row in quality_rules.keep_by_rules(docs).collect()] == list(words)
+    assert {row.text for row in quality_rules.keep_by_rules(docs.drop("lang")).collect()} == {text for lang, text in rows if lang != "fi"}
+
+
 def test_prefix_counts_match_the_library_at_every_prefix():
     model = token_counts.model_bytes()
     library = sentencepiece.SentencePieceProcessor(model_proto=model)
