@@ -21,7 +21,6 @@ from caseflow.llm.components import Forest, connected_components
 from caseflow.llm.edits import WORD_BYTES, similarity
 from caseflow.session import cut_lineage
 
-MIN_WORDS = 5
 MIN_SIMILARITY = 0.8
 #: Differing bits that are surely found: one less than there are blocks.
 MAX_BITS = 3
@@ -55,13 +54,13 @@ def fingerprints(digests: bytes, sizes: np.ndarray) -> list[int]:
     return np.packbits(2 * sums > sizes[:, None], axis=1).view(">i8")[:, 0].tolist()
 
 
-def line_marks(texts: pd.Series, min_words: int) -> list[list[dict]]:
-    """For each text, its lines of `min_words` or more: number, hash and fingerprint."""
+def line_marks(texts: pd.Series) -> list[list[dict]]:
+    """For each text, its lines with a word: number, hash and fingerprint."""
     digests, sizes, owner, number, hashes = [], [], [], [], []
     for i, text in enumerate(texts):
         for at, line in enumerate((text or "").split("\n")):
             own = normalised(line)
-            if own and len(own) >= min_words:
+            if own:
                 digests.append(b"".join(map(xxhash.xxh64_digest, own)))
                 sizes.append(len(own))
                 owner.append(i)
@@ -163,18 +162,18 @@ def verified_links(lines: DataFrame, small_groups: int, min_similarity: float =
         lambda rows: similar_lines(rows, min_similarity), "a long, b long")
 
 
-def dedupe_lines(docs: DataFrame, min_words: int = MIN_WORDS, min_similarity: float = MIN_SIMILARITY,
+def dedupe_lines(docs: DataFrame, min_similarity: float = MIN_SIMILARITY,
                  key: str = "doc_id", text: str = "text") -> DataFrame:
     """doc_id, text without repeated lines, n_lines and n_removed for every document.
 
-    The occurrence with the smallest doc_id, then the lowest line number, stays. Lines of
-    fewer than `min_words` words always stay. Documents without an id come last in that
+    The occurrence with the smallest doc_id, then the lowest line number, stays. Lines
+    without a word always stay. Documents without an id come last in that
     order. Equal rows are treated alike. A NULL text stays NULL with no lines; an empty
     table gives an empty result; other columns are ignored."""
 
     @F.pandas_udf("array<struct<line_no: int, line_hash: long, mark: long>>")
     def marks(texts: pd.Series) -> pd.Series:
-        return pd.Series(line_marks(texts, min_words), dtype=object)
+        return pd.Series(line_marks(texts), dtype=object)
 
     row = F.col("row")
     keyed = packed(docs, key, text).select(row[key].alias("doc_id"), row[text].alias("text"),

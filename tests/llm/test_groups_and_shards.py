@@ -110,11 +110,17 @@ def test_nearly_equal_lines_stay_once(spark):
             (4, None), (5, ""), (None, line)]
     found = {row.doc_id: (row.text, row.n_removed) for row in line_dedup.dedupe_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert found[1] == (rows[1][1], 0)
-    assert found[2][0].startswith("short one") and found[3] == ("short one", 1)
+    assert found[2][0].startswith("short one") and found[3] == ("", 2)
     assert found[4] == (None, 0) and found[5] == ("", 0)
     assert similarity("abcd", "abxd") == 0.75 and similarity("", "") == 1 and similarity("abc", "") == 0
 
 
+def test_repeated_short_lines_stay_once(spark):
+    rows = [(1, "Menu\n...\n第一行没有空格\nread more"), (2, "menu\n...\n第一行没有空格\nread less\nRead more!")]
+    found = line_dedup.dedupe_lines(spark.createDataFrame(rows, "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [(row.text, row.n_removed) for row in found] == [(rows[0][1], 0), ("...\nread less", 3)]
+
+
 def test_mixing_reaches_the_weights(spark):
     docs = spark.range(40_000).select(F.col("id").alias("doc_id"), F.lit("some text").alias("text"),
                                       F.when(F.col("id") % 10 == 0, "small").when(F.col("id") % 10 == 1, None).otherwise("large").alias("source"))
