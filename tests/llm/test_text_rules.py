@@ -116,6 +116,17 @@ def test_license_notices_are_found_where_they_are(spark):
     assert found[0].coverage == 1 and 0.8 <= found[1].coverage < 1
 
 
+def test_licenses_that_differ_in_a_word_are_told_apart():
+    scanner = license_scan.Scanner([license_scan.Notice.of(name, wording, license_scan.MIN_COVERAGE)
+                                    for name, wordings in NOTICES.items() for wording in wordings])
+    for name, wordings in NOTICES.items():
+        for wording in wordings:
+            assert [one["license"] for one in scanner.scan(f"x. {wording} y")] == [name], wording
+    header = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public "
+              "License as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version.")
+    assert [scanner.scan(header.format(version))[0]["license"] for version in (2, 3)] == ["gpl-2.0", "gpl-3.0"]
+
+
 def test_patience_alignment_is_in_order():
     assert license_scan.patience("a b c d x e f".split(), "a c b d e g f".split()) in (
         [(0, 0), (1, 2), (3, 3), (5, 4), (6, 6)], [(0, 0), (2, 1), (3, 3), (5, 4), (6, 6)])
