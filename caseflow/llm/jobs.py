@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseflow.llm import (
-    decontamination, language_id, license_scan, line_dedup, mixing, near_duplicates, quality_rules, shards, token_counts,
-    url_filter,
+    decontamination, language_id, license_scan, line_dedup, mixing, near_duplicates, piece_encoding, quality_rules, shards,
+    token_counts, url_filter,
 )
 from caseflow.session import read_table
 
@@ -65,3 +65,12 @@ def judge_document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word, symbol and repetition counts of each document, and whether it is good enough to keep."""
     judged = quality_rules.quality_rules(read_table(spark, tables_dir, "documents"))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number and digest of each document's token ids, and the digest of the text that they decode to."""
+    encoded = piece_encoding.encode_pieces(read_table(spark, tables_dir, "documents"))
+    ids = F.concat_ws(",", F.col("token_ids").cast("array<string>"))
+    return piece_encoding.decode_pieces(encoded).select(
+        "doc_id", F.size("token_ids").cast("long").alias("n_tokens"), F.sha2(ids.cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded_text").cast("binary"), 256).alias("decoded_sha256"))
