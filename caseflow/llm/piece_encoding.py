@@ -23,8 +23,11 @@ from caseflow.llm.columns import packed
 from caseflow.llm.token_counts import model_bytes
 
 SPACE = "▁"
-#: Stretches that no piece crosses: a line break, or a word with the spaces before it.
-CHUNK = re.compile(f"\n|{SPACE}+[^{SPACE}\n]*|[^{SPACE}\n]+")
+#: Ways to cut a text where no piece goes on, the finest first: after a letter or digit before a sign,
+#: or only before spaces. A line break always stands by itself. The raised 2 counts as a sign.
+_SIGN, _LETTER = f"(?:[^\\w{SPACE}\n]|[_²])", "[^\\W_²]"
+CHUNKS = [re.compile(f"\n|{SPACE}+{_SIGN}*{_LETTER}*|{_SIGN}+{_LETTER}*|{_LETTER}+"),
+          re.compile(f"\n|{SPACE}+[^{SPACE}\n]*|[^{SPACE}\n]+"), re.compile("(?s).+")]
 #: Chunks that one worker remembers, and the longest worth remembering.
 REMEMBERED, LONGEST_REMEMBERED = 600_000, 40
 
@@ -36,6 +39,33 @@ def _one_mark_per_byte(error: UnicodeDecodeError) -> tuple[str, int]:
 codecs.register_error("one-mark-per-byte", _one_mark_per_byte)
 
 
+class Neighbours(dict):
+    """Whether two pieces (the first may be empty) are still these two after merging their text anew."""
+
+    def __init__(self, scores: dict[str, float]) -> None:
+        super().__init__()
+        self.scores = scores
+
+    def merge(self, text: str) -> list[str]:
+        """The pieces of a short text, by merging the best pair of neighbours until none is left."""
+        parts, none = list(text), float("-inf")
+        scores = [self.scores.get(a + b, none) for a, b in zip(parts, parts[1:])]
+        while scores and (best := max(scores)) > none:
+            i = scores.index(best)
+            merged = parts[i] + parts.pop(i + 1)
+            parts[i] = merged
+            del scores[i]
+            if i:
+                scores[i - 1] = self.scores.get(parts[i - 1] + merged, none)
+            if i < len(scores):
+                scores[i] = self.scores.get(merged + parts[i + 1], none)
+        return parts
+
+    def __missing__(self, pair: tuple[str, str]) -> bool:
+        self[pair] = found = self.merge("".join(pair)) == [piece for piece in pair if piece]
+        return found
+
+
 class PieceCodec(dict):
     """Encodes and decodes texts with one model; as a dictionary it maps a chunk to its ids as 32-bit numbers."""
 
@@ -66,56 +96,40 @@ class PieceCodec(dict):
         self.pieces.make_automaton()
         self.starts_with_space = {i for text, i in self.ids.items() if text.startswith(SPACE)}
         self.silent = {i for i, text in enumerate(self.output) if not text}
-        self.chunked = all(CHUNK.fullmatch(text) for text in self.ids)
-        self.apart: dict[tuple[str, str], bool] = {}
-
-    def merge(self, text: str) -> list[str]:
-        """The pieces of a short text, by merging the best pair of neighbours until none is left."""
-        parts = list(text)
-        while len(parts) > 1:
-            pairs = [(-self.scores[pair], i) for i, pair in enumerate(map(str.__add__, parts, parts[1:])) if pair in self.scores]
-            if not pairs:
-                break
-            _, i = min(pairs)
-            parts[i:i + 2] = [parts[i] + parts[i + 1]]
-        return parts
-
-    def stay_apart(self, left: str, right: str) -> bool:
-        """Whether two pieces are still these two after merging their text anew."""
-        found = self.apart.get((left, right))
-        if found is None:
-            found = self.apart[left, right] = self.merge(left + right) == ([left, right] if left else [right])
-        return found
+        self.chunks = next(chunks for chunks in CHUNKS if all(map(chunks.fullmatch, self.ids)))
+        self.apart = Neighbours(self.scores)
+        #: For each piece the next shorter one that it begins with, down to its first character.
+        self.shorter = {}
+        for text in self.ids:
+            starts = (text[:size] for size in range(len(text) - 1, 0, -1))
+            self.shorter[text] = next((start for start in starts if start in self.ids or len(start) == 1), None)
+
+    def longest(self, chunk: str, at: int) -> str:
+        """The longest piece that starts at a place of a chunk; a character without a piece stands by itself."""
+        end, piece = next(self.pieces.iter_long(chunk, at), (at, chunk[at]))
+        return piece if end + 1 - len(piece) == at else chunk[at]
 
     def split(self, chunk: str) -> list[str]:
-        """The pieces of a chunk; a character without a piece stands by itself."""
-        choices: list[list[str]] = [[] for _ in chunk]
-        for end, piece in self.pieces.iter(chunk):
-            choices[end + 1 - len(piece)].append(piece)
-        for own, character in zip(choices, chunk):
-            if not own or len(own[0]) > 1:
-                own.insert(0, character)
-        failed = bytearray(len(chunk) // 8 + 1)
-        pieces, taken = [], []
-        at, choice = 0, len(choices[0]) - 1
-        while at < len(chunk):
-            before = pieces[-1] if pieces else ""
-            while choice >= 0:
-                piece = choices[at][choice]
+        """The pieces of a chunk, in order."""
+        size = len(chunk)
+        failed = bytearray(size // 8 + 1)
+        pieces: list[str] = []
+        at, before, piece = 0, "", self.longest(chunk, 0)
+        while True:
+            while piece:
                 end = at + len(piece)
-                if not failed[end >> 3] >> (end & 7) & 1 and self.stay_apart(before, piece):
+                if self.apart[before, piece] and not failed[end >> 3] >> (end & 7) & 1:
                     break
-                choice -= 1
-            if choice >= 0:
+                piece = self.shorter.get(piece)
+            if piece:
                 pieces.append(piece)
-                taken.append(choice)
-                at = end
-                choice = len(choices[at]) - 1 if at < len(chunk) else 0
+                if end == size:
+                    return pieces
+                at, before, piece = end, piece, self.longest(chunk, end)
             else:
                 failed[at >> 3] |= 1 << (at & 7)
-                at -= len(pieces.pop())
-                choice = taken.pop() - 1
-        return pieces
+                last = pieces.pop()
+                at, before, piece = at - len(last), pieces[-1] if pieces else "", self.shorter.get(last)
 
     def __missing__(self, chunk: str) -> bytes:
         ids = array("i")
@@ -134,7 +148,7 @@ class PieceCodec(dict):
         if not text:
             return b""
         text = self.lead + text.replace(" ", SPACE)
-        return b"".join(map(self.__getitem__, CHUNK.findall(text))) if self.chunked else self[text]
+        return b"".join(map(self.__getitem__, self.chunks.findall(text)))
 
     def decode(self, ids: list[int]) -> str:
         """The text of some ids, without the space that the model puts first."""

@@ -9,6 +9,9 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 import numpy as np
 import pandas as pd
@@ -21,8 +24,8 @@ from caseflow.session import cut_lineage
 #: A letter of the Latin alphabet, plain or with a mark (and the two signs between those).
 LETTERS = "[A-Za-z\\u00C0-\\u00FF]+"
 
-#: Bits of filter for each word, words of one filter, and bytes of filters that are broadcast at once.
-BITS_PER_WORD, FILTER_WORDS, PASS_BYTES = 20, 1 << 20, 128 << 20
+#: Bits of filter for each word, blocks of a filter that one task builds, and bytes of filters that are broadcast at once.
+BITS_PER_WORD, SLICE_BLOCKS, PASS_BYTES = 20, 1 << 10, 128 << 20
 #: Edits that a task holds in memory at a time.
 EDITS_AT_ONCE = 1 << 21
 
@@ -76,34 +79,49 @@ def word_hash(words: pd.Series) -> pd.Series:
 
 
 # --- blocked filters ------------------------------------------------------------------
+#
+# A filter consists of blocks with eight lanes of 32 bits. A word sets one bit in each lane of one block.
+
+def blocks_for(words: int) -> int:
+    return max(1, -(-words * BITS_PER_WORD // 256))
+
 
 def _places(hashes: np.ndarray, blocks: int) -> np.ndarray:
     return (hashes >> np.uint64(32)) * np.uint64(blocks) >> np.uint64(32)
 
 
-def build_filter(hashes: np.ndarray) -> np.ndarray:
-    """A Bloom filter of blocks with eight lanes of 32 bits; a word sets one bit in each lane of one block."""
-    blocks = max(1, -(-len(hashes) * BITS_PER_WORD // 256))
-    lanes = np.zeros((blocks, 8), np.uint32)
-    places, low = _places(hashes, blocks), hashes.astype(np.uint32)
+def build_slice(hashes: np.ndarray, blocks: int, first: int = 0) -> np.ndarray:
+    """The blocks from `first` on of a filter with so many, for words that all fall into this slice."""
+    lanes = np.zeros((min(SLICE_BLOCKS, blocks - first), 8), np.uint32)
+    places, low = _places(hashes, blocks) - np.uint64(first), hashes.astype(np.uint32)
     for lane, factor in enumerate(LANES):
         np.bitwise_or.at(lanes[:, lane], places, np.uint32(1) << (low * factor >> np.uint32(27)))
     return lanes
 
 
-def maybe_in(lanes: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """Positions of the hashes that may be in the filter: all that are, and about one in 5,000 others."""
-    at = np.arange(len(hashes))
-    places, low = _places(hashes, len(lanes)), hashes.astype(np.uint32)
-    for lane, factor in enumerate(LANES):
-        found = lanes[places, lane] >> (low * factor >> np.uint32(27)) & np.uint32(1) == 1
-        at, places, low = at[found], places[found], low[found]
-    return at
+@dataclass(frozen=True)
+class Filter:
+    """Some blocks of a filter: those from `first` on."""
 
+    blocks: int
+    first: int
+    lanes: np.ndarray
 
-def _filter_of(group: pd.DataFrame) -> pd.DataFrame:
-    lanes = build_filter(group["hash"].to_numpy().view(np.uint64))
-    return pd.DataFrame({"size": [group["size"].iat[0]], "part": [group["part"].iat[0]], "lanes": [lanes.tobytes()]})
+    def may_hold(self, hashes: np.ndarray) -> np.ndarray:
+        """Positions of the hashes that may be in these blocks: all that are, and about one in 5,000 others."""
+        places = _places(hashes, self.blocks).astype(np.int64) - self.first
+        at = np.flatnonzero((places >= 0) & (places < len(self.lanes)))
+        places, low = places[at], hashes[at].astype(np.uint32)
+        for lane, factor in enumerate(LANES):
+            found = self.lanes[places, lane] >> (low * factor >> np.uint32(27)) & np.uint32(1) == 1
+            at, places, low = at[found], places[found], low[found]
+        return at
+
+
+def _slice_of(group: pd.DataFrame) -> pd.DataFrame:
+    size, blocks, number = (int(group[name].iat[0]) for name in ("size", "blocks", "slice"))
+    lanes = build_slice(group["hash"].to_numpy().view(np.uint64), blocks, number * SLICE_BLOCKS)
+    return pd.DataFrame({"size": [size], "slice": [number], "lanes": [lanes.tobytes()]})
 
 
 # --- edits ----------------------------------------------------------------------------
@@ -130,19 +148,13 @@ def replacements(letters: np.ndarray, alphabet: np.ndarray) -> tuple[np.ndarray,
     return mixed((letters * weights).sum(axis=1, dtype=np.uint64)[word] + change), word, place, letter
 
 
-def possible_neighbours(words: pd.Series, alphabet: np.ndarray, filters: dict[tuple[int, int], np.ndarray],
-                        parts: int) -> Iterator[pd.DataFrame]:
+def possible_neighbours(words: pd.Series, alphabet: np.ndarray, filters: dict[int, Filter]) -> Iterator[pd.DataFrame]:
     """(at, edit) for each edit that a filter may hold, where `at` is the word's position in `words`.
 
-    Insertions aren't tried: the longer word of such a pair finds the shorter by a deletion."""
+    `filters` has one for each word length. Insertions aren't tried: the longer word of such a pair
+    finds the shorter by a deletion."""
     def held(size: int, hashes: np.ndarray) -> np.ndarray:
-        part = hashes % np.uint64(parts)
-        found = []
-        for number in range(parts):
-            if (size, number) in filters:
-                own = np.nonzero(part == number)[0] if parts > 1 else np.arange(len(hashes))
-                found.append(own[maybe_in(filters[size, number], hashes[own])])
-        return np.concatenate(found) if found else np.zeros(0, np.int64)
+        return filters[size].may_hold(hashes) if size in filters else np.zeros(0, np.int64)
 
     for size, at in words.groupby(words.str.len().to_numpy()).indices.items():
         step = max(1, EDITS_AT_ONCE // (size * len(alphabet)))
@@ -168,38 +180,38 @@ def near_words(vocabulary: DataFrame) -> DataFrame:
     spark = vocabulary.sparkSession
     hashed = vocabulary.select("word", "n", F.length("word").alias("size"), word_hash("word").alias("hash"))
     hashed = cut_lineage(hashed, "vocabulary")
-    sizes = {row["size"]: row["count"] for row in hashed.groupBy("size").count().collect()}
-    parts = -(-max(sizes.values(), default=1) // FILTER_WORDS)
+    blocks = {row["size"]: blocks_for(row["count"]) for row in hashed.groupBy("size").count().collect()}
     letters = hashed.select(F.explode(F.split("word", "")).alias("letter")).distinct().where("letter <> ''")
     alphabet = np.array(sorted(ord(row["letter"]) for row in letters.collect()), np.uint64)
-    # The sign bit would make the remainder of a long differ from that of the unsigned hash.
-    part = ((F.shiftrightunsigned("hash", 1) % parts * 2 + F.col("hash").bitwiseAND(F.lit(1))) % parts).cast("int")
-    sharded = hashed.withColumn("part", part)
-
-    passes, room = [[]], PASS_BYTES
-    for size, count in sorted(sizes.items()):
-        for number in range(parts):
-            needed = count * BITS_PER_WORD // 8 // parts + 32
-            if needed > room and passes[-1]:
-                passes.append([])
-                room = PASS_BYTES
-            passes[-1].append((size, number))
-            room -= needed
-
+    if not blocks:
+        return hashed.select("word", "n", F.col("word").alias("other"), F.col("n").alias("other_n"))
+    blocks_of = F.element_at(F.create_map(*[F.lit(x).cast("long") for pair in blocks.items() for x in pair]), F.col("size").cast("long"))
+    place = F.shiftright(F.shiftrightunsigned("hash", 32) * F.col("blocks"), 32)
+    sliced = hashed.select("size", "hash", blocks_of.alias("blocks")).withColumn("slice", F.floor(place / SLICE_BLOCKS))
+
+    # Each pass takes neighbouring slices that fit its room, so a filter can be spread over several passes.
+    slices = [(size, number) for size in sorted(blocks) for number in range(-(-blocks[size] // SLICE_BLOCKS))]
+    at_once = max(1, PASS_BYTES // (SLICE_BLOCKS * 32))
     found = None
-    for chosen in passes:
-        wanted = F.struct("size", "part").isin([F.struct(F.lit(size), F.lit(number)) for size, number in chosen])
-        built = sharded.where(wanted).select("size", "part", "hash").groupBy("size", "part").applyInPandas(_filter_of, "size int, part int, lanes binary")
+    for start in range(0, len(slices), at_once):
+        chosen = slices[start:start + at_once]
+        ranges = {size: [number for own, number in chosen if own == size] for size, _ in chosen}
+        wanted = reduce(or_, [(F.col("size") == size) & F.col("slice").between(own[0], own[-1]) for size, own in ranges.items()])
+        built = sliced.where(wanted).groupBy("size", "slice").applyInPandas(_slice_of, "size int, slice long, lanes binary").collect()
+        parts = {(row["size"], row["slice"]): row["lanes"] for row in built}
+        empty = bytes(SLICE_BLOCKS * 32)
         filters = spark.sparkContext.broadcast({
-            (row["size"], row["part"]): np.frombuffer(row["lanes"], np.uint32).reshape(-1, 8) for row in built.collect()})
+            size: Filter(blocks[size], own[0] * SLICE_BLOCKS, np.frombuffer(
+                b"".join(parts.get((size, number), empty) for number in own), np.uint32).reshape(-1, 8))
+            for size, own in ranges.items()})
 
         def probe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
-                for edits in possible_neighbours(batch["word"], alphabet, filters.value, parts):
+                for edits in possible_neighbours(batch["word"], alphabet, filters.value):
                     own = batch.iloc[edits["at"]]
                     yield pd.DataFrame({"word": own["word"].to_numpy(), "n": own["n"].to_numpy(), "edit": edits["edit"].to_numpy()})
 
-        reached = {size + more for size, _ in chosen for more in (0, 1)}
+        reached = {size + more for size in ranges for more in (0, 1)}
         probed = hashed.where(F.col("size").isin(reached)).select("word", "n").mapInPandas(probe, "word string, n long, edit string")
         probed = cut_lineage(probed, "edits")
         filters.unpersist()

@@ -52,8 +52,8 @@ def test_variants_equal_those_of_all_pairs(spark):
 
 
 def test_filters_in_parts_and_passes_find_the_same(spark, monkeypatch):
-    monkeypatch.setattr(V, "FILTER_WORDS", 20)
-    monkeypatch.setattr(V, "PASS_BYTES", 200)
+    monkeypatch.setattr(V, "SLICE_BLOCKS", 4)
+    monkeypatch.setattr(V, "PASS_BYTES", 4 * 4 * 32)
     words = some_words()
     rows = V.spelling_variants(spark.createDataFrame([(w,) for w in words], "word string"), min_length=3, ratio=3).collect()
     assert {row.word: tuple(row)[1:] for row in rows} == expected(words, 3, 2, 3)
@@ -66,8 +66,10 @@ def test_no_words(spark):
 
 def test_filters_hold_their_words_and_few_others():
     hashes = V.word_hashes(V.letters_of(pd.Series([f"{i:06}" for i in range(100_000)])))
-    lanes = V.build_filter(hashes[:50_000])
-    held = V.maybe_in(lanes, hashes)
+    blocks, own = V.blocks_for(50_000), hashes[:50_000]
+    places = V._places(own, blocks) // V.SLICE_BLOCKS
+    slices = [V.build_slice(own[places == i], blocks, i * V.SLICE_BLOCKS) for i in range(-(-blocks // V.SLICE_BLOCKS))]
+    held = V.Filter(blocks, 0, np.concatenate(slices)).may_hold(hashes)
     assert np.array_equal(held[:50_000], np.arange(50_000)) and len(held) < 50_200
 
 
