@@ -10,6 +10,8 @@ and saved beside the models as Parquet."""
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -19,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseflow.functions.strings import normalize_text
+from caseflow.operators import boosting as B
 from caseflow.operators import metrics as MT
 from caseflow.operators import models as M
 from caseflow.operators import prep as P
@@ -32,6 +35,12 @@ from caseflow.session import cut_lineage, job_path
 TARGETS = ("category", "priority")
 
 
+def for_targets(job: Callable[[str], object]) -> dict:
+    """Runs a job for all targets at the same time; its Spark jobs share the cluster."""
+    with ThreadPoolExecutor(len(TARGETS)) as pool:
+        return dict(zip(TARGETS, pool.map(job, TARGETS)))
+
+
 @dataclass
 class TargetFeatures:
     """Feature frame of one target: ticket_id, is_test, label, label_index,
@@ -145,11 +154,11 @@ def _decode(preds: DataFrame, labels: list, target: str, model_name: str) -> Dat
 
 def _estimator(name: str, n_train: int):
     if name == "boosted_trees_100":
-        return M.boosted_trees(M.COMPARISON_BOOSTING)
+        return B.BoostedTrees(B.COMPARISON_BOOSTING)
     if name == "boosted_trees_200":
-        return M.boosted_trees(M.LEAFWISE_BOOSTING)
+        return B.BoostedTrees(B.LEAFWISE_BOOSTING)
     if name == "boosted_trees_300":
-        return M.boosted_trees(M.SERVING_BOOSTING)
+        return B.BoostedTrees(B.SERVING_BOOSTING)
     if name == "decision_tree":
         return M.decision_tree()
     if name == "logistic_regression":
@@ -193,15 +202,12 @@ def fitted_predictions(spark: SparkSession, tables_dir: str, target: str, name:
 
 
 def predictions(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    parts = []
-    for t in TARGETS:
-        pred, _ = fitted_predictions(spark, tables_dir, t, name)
-        parts.append(pred)
+    parts = [pred for pred, _ in for_targets(lambda t: fitted_predictions(spark, tables_dir, t, name)).values()]
     return parts[0].unionByName(parts[1]).select("ticket_id", "target", "actual", "predicted")
 
 
 def train_boosted_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Hold-out predictions of one-vs-rest boosted trees (comparison preset)."""
+    """Hold-out predictions of boosted trees (comparison preset)."""
     return predictions(spark, tables_dir, "boosted_trees_100")
 
 
@@ -351,8 +357,8 @@ SELECT f.model, f.target, 'weighted avg', sum(prec * na) / sum(na), sum(rec * na
 
 @dataclass
 class TriageModels:
-    """Fitted triage service: vocabulary with idf, and per target a boosted
-    one-vs-rest model with its sorted label order."""
+    """Fitted triage service: vocabulary with idf, and per target boosted trees
+    with their sorted label order."""
 
     tfidf: X.TfidfModel
     models: dict
@@ -368,7 +374,7 @@ def triage_rows(cleaned: DataFrame, seed: int = 42) -> DataFrame:
     return P.stratified_split(rows.withColumn("label", F.col("category")), label="label", seed=seed).drop("label")
 
 
-def fit_triage(cleaned: DataFrame, preset: M.BoostingPreset = M.SERVING_BOOSTING) -> tuple[TriageModels, DataFrame]:
+def fit_triage(cleaned: DataFrame, preset: B.BoostingPreset = B.SERVING_BOOSTING) -> tuple[TriageModels, DataFrame]:
     """Fit the vocabulary and weights on training rows only, then one boosted
     model per target on the shared TF-IDF features. Returns the models and the
     persisted feature frame (ticket_id, is_test, category, priority, features)."""
@@ -377,12 +383,13 @@ def fit_triage(cleaned: DataFrame, preset: M.BoostingPreset = M.SERVING_BOOSTING
     tfidf = X.fit_tfidf(rows.filter(~F.col("is_test")), "ticket_id", "terms", serving.min_df, serving.max_terms)
     feats = cut_lineage(tfidf.transform(rows, "terms", "features").select(
         "ticket_id", "is_test", "category", "priority", "features"))
-    models, labels = {}, {}
-    for t in TARGETS:
-        lab, coded = _label_codes(feats.withColumn("label", F.col(t)))
-        models[t] = M.boosted_trees(preset).fit(coded.filter(~F.col("is_test")))
-        labels[t] = lab
-    return TriageModels(tfidf, models, labels), feats
+
+    def fit(target: str) -> tuple[list, B.BoostedTreesModel]:
+        labels, coded = _label_codes(feats.withColumn("label", F.col(target)))
+        return labels, B.BoostedTrees(preset).fit(coded.filter(~F.col("is_test")))
+
+    fitted = for_targets(fit)
+    return TriageModels(tfidf, {t: m for t, (_, m) in fitted.items()}, {t: labels for t, (labels, _) in fitted.items()}), feats
 
 
 def predict_triage(tm: TriageModels, df: DataFrame, text_col: str, key: str) -> DataFrame:
@@ -422,7 +429,7 @@ def triage_predictions(tm: TriageModels, feats: DataFrame) -> DataFrame:
 def save_triage(spark: SparkSession, tm: TriageModels, path: str) -> None:
     """Both models, the vocabulary with idf and the label orders."""
     for t in TARGETS:
-        tm.models[t].save(os.path.join(path, f"{t}_model"))
+        tm.models[t].save(spark, os.path.join(path, f"{t}_model"))
         spark.createDataFrame([(lab, i) for i, lab in enumerate(tm.labels[t])], "label string, code int") \
             .write.mode("overwrite").parquet(os.path.join(path, f"{t}_labels"))
     tm.tfidf.vocabulary_frame(spark).write.mode("overwrite").parquet(os.path.join(path, "vocabulary"))
@@ -434,19 +441,14 @@ TRIAGE_COMPONENTS = ("category_model", "priority_model", "vocabulary", "category
 
 
 def triage_components_present(spark: SparkSession, path: str) -> dict:
-    """Whether each saved component can be read; a model needs the part of every class."""
-    def readable(*parts: str) -> DataFrame | None:
+    """Whether each saved component can be read."""
+    def readable(component: str) -> bool:
         try:
-            return spark.read.parquet(os.path.join(path, *parts))
+            return not spark.read.parquet(os.path.join(path, component)).isEmpty()
         except AnalysisException:
-            return None
+            return False
 
-    present = {c: readable(c) is not None for c in TRIAGE_COMPONENTS if not c.endswith("_model")}
-    for t in TARGETS:
-        labels = readable(f"{t}_labels")
-        classes = range(labels.count() if labels else 1)
-        present[f"{t}_model"] = all(readable(f"{t}_model", f"class_{i:04d}", "data") is not None for i in classes)
-    return present
+    return {component: readable(component) for component in TRIAGE_COMPONENTS}
 
 
 def load_triage(spark: SparkSession, path: str) -> TriageModels:
@@ -462,7 +464,7 @@ def load_triage(spark: SparkSession, path: str) -> TriageModels:
     for t in TARGETS:
         labs = spark.read.parquet(os.path.join(path, f"{t}_labels")).orderBy("code").collect()
         labels[t] = [r["label"] for r in labs]
-        models[t] = M.BoostedOneVsRestModel.load(os.path.join(path, f"{t}_model"), len(labels[t]))
+        models[t] = B.BoostedTreesModel.load(spark, os.path.join(path, f"{t}_model"))
     return TriageModels(tfidf, models, labels)
 
 
@@ -564,7 +566,7 @@ def fit_tabular_recipe(rows: DataFrame, recipe: str, target: str, path: str) ->
     encoder = Pipeline(stages=_encoder_stages(categorical, numeric)).fit(coded.filter(~F.col("is_test")))
     feats = cut_lineage(encoder.transform(coded).select("ticket_id", "is_test", "label", "label_index", "features"))
     if learner is None:
-        model = M.boosted_trees(M.SERVING_BOOSTING).fit(feats.filter(~F.col("is_test")))
+        model = B.BoostedTrees(B.SERVING_BOOSTING).fit(feats.filter(~F.col("is_test")))
         model.save(os.path.join(path, "model"))
     else:
         model = learner.fit(feats.filter(~F.col("is_test")))
