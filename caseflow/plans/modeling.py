@@ -1,5 +1,5 @@
 """Training jobs: the shared text-plus-metadata feature set, the compared
-classifier families, the tabular recipes, the two-target triage models and
+classifier families, the two-target triage models and
 their save/reload check, plus metrics over prediction rows.
 
 Features are built once per target and persisted (checkpointed into the shared
@@ -16,12 +16,12 @@ from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from caseflow.functions.strings import normalize_text
+from caseflow.functions.strings import normalize_text, strip_ws
 from caseflow.operators import boosting as B
+from caseflow.operators import gate as G
 from caseflow.operators import metrics as MT
 from caseflow.operators import models as M
 from caseflow.operators import prep as P
@@ -29,8 +29,8 @@ from caseflow.operators import text as X
 from caseflow.plans.clean_sql import CLEAN_TICKETS_SQL
 from caseflow.plans.cleaning import cleaned_tickets, input_version
 from caseflow.plans.model_prep import SQL_HASH
-from caseflow.rules import CATEGORICAL_FEATURES, MEASURE_FIELDS
-from caseflow.session import cut_lineage, job_path
+from caseflow.plans.retrieval_jobs import distinct_requests
+from caseflow.session import cut_lineage, job_path, read_table
 
 TARGETS = ("category", "priority")
 
@@ -127,7 +127,7 @@ def train_text_metadata_model(spark: SparkSession, tables_dir: str) -> DataFrame
     for t in TARGETS:
         tf = shared_features(spark, tables_dir, t)
         save_feature_state(spark, tf, job_path(spark, "text_metadata", input_version(spark, tables_dir), t))
-        nonzero = F.size(F.filter(vector_to_array("features"), lambda x: x != 0)).cast("int")
+        nonzero = F.size(F.filter(B.sparse_entries()[1], lambda x: x != 0)).cast("int")
         parts.append(tf.frame.select("ticket_id", F.lit(t).alias("target"), "is_test", "label",
                                      F.lit(tf.n_features).alias("n_features"), nonzero.alias("nonzero")))
     return parts[0].unionByName(parts[1])
@@ -503,9 +503,6 @@ def reload_triage_models(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def triage_help_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Verdict per distinct request; category and priority for accepted ones."""
-    from caseflow.operators import gate as G
-    from caseflow.plans.retrieval_jobs import distinct_requests
-    from caseflow.session import read_table
     tm, _ = triage_models(spark, tables_dir)
     req = distinct_requests(spark, tables_dir).select("request_id", "text")
     verdict = G.verdicts(req, read_table(spark, tables_dir, "lexicon"))
@@ -514,108 +511,64 @@ def triage_help_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return verdict.join(preds, "request_id", "left").select("request_id", "verdict", *TARGETS)
 
 
-# --- tabular recipes ----------------------------------------------------------------
+def boosted_training_budget(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hold-out accuracy and macro F1 of the triage models after each boosting round, from one fit per target.
 
-TREE_CATEGORICAL = ("product", "status", "channel", "region", "customer_gender", "subscription_type",
-                    "escalated", "sla_breached", "operating_system", "browser", "payment_method", "language",
-                    "preferred_contact_time", "customer_segment")
-TABULAR_EXCLUDED = ("customer_name", "customer_email", "ticket_id", "ticket_created_date", "issue_description",
-                    "resolution_notes", "category", "priority")
-
-
-def _encoder_stages(categorical: list, numeric: list):
-    from pyspark.ml.feature import OneHotEncoder, StringIndexer
-    idx = [f"_i_{c}" for c in categorical]
-    vec = [f"_o_{c}" for c in categorical]
-    stages = []
-    if categorical:
-        stages.append(StringIndexer(inputCols=categorical, outputCols=idx, stringOrderType="alphabetAsc",
-                                    handleInvalid="keep"))
-        stages.append(OneHotEncoder(inputCols=idx, outputCols=vec, dropLast=True, handleInvalid="keep"))
-    stages.append(VectorAssembler(inputCols=[*vec, *numeric], outputCol="features", handleInvalid="keep"))
-    return stages
-
-
-def fit_tabular_recipe(rows: DataFrame, recipe: str, target: str, path: str) -> DataFrame:
-    """Fit one recipe for one target on its training rows (preprocessing
-    included), save it under `path`, and return test prediction rows."""
-    from pyspark.ml import Pipeline
-    train = rows.filter(~F.col("is_test"))
-    if recipe == "decision_tree":
-        categorical, numeric = list(TREE_CATEGORICAL), list(MEASURE_FIELDS)
-        fills = {c: "missing" for c in categorical}
-        medians = P.fit_medians(train, numeric)
-        prepared = P.fill_values(P.fill_values(rows, fills), medians)
-        scaler = P.fit_scaler(prepared.filter(~F.col("is_test")), numeric)
-        prepared = P.apply_scaler(prepared, scaler)
-        params = {**{f"median:{k}": v for k, v in medians.items()},
-                  **{f"mean:{k}": v[0] for k, v in scaler.items()}, **{f"scale:{k}": v[1] for k, v in scaler.items()}}
-        learner = M.decision_tree(depth=15)
-    else:
-        cols = [c for c in rows.columns if c not in TABULAR_EXCLUDED and c not in ("is_test", "label")]
-        kinds = P.low_cardinality(rows.select(*cols), cols).filter("selected").collect()
-        numeric = [r["column_name"] for r in kinds if r["kind"] == "numeric"]
-        categorical = [r["column_name"] for r in kinds if r["kind"] == "categorical"
-                       and dict(rows.dtypes)[r["column_name"]] == "string"]
-        medians = P.fit_medians(train, numeric)
-        modes = P.fit_modes(train, categorical)
-        prepared = P.fill_values(P.fill_values(rows, modes), medians)
-        params = {**{f"median:{k}": v for k, v in medians.items()}, **{f"mode:{k}": v for k, v in modes.items()}}
-        learner = None
-    labels, coded = _label_codes(prepared)
-    encoder = Pipeline(stages=_encoder_stages(categorical, numeric)).fit(coded.filter(~F.col("is_test")))
-    feats = cut_lineage(encoder.transform(coded).select("ticket_id", "is_test", "label", "label_index", "features"))
-    if learner is None:
-        model = B.BoostedTrees(B.SERVING_BOOSTING).fit(feats.filter(~F.col("is_test")))
-        model.save(os.path.join(path, "model"))
-    else:
-        model = learner.fit(feats.filter(~F.col("is_test")))
-        model.write().overwrite().save(os.path.join(path, "model"))
-    encoder.write().overwrite().save(os.path.join(path, "encoder"))
-    spark = rows.sparkSession
-    spark.createDataFrame([(k, None if v is None else str(v)) for k, v in params.items()],
-                          "name string, value string").write.mode("overwrite").parquet(os.path.join(path, "params"))
-    spark.createDataFrame([(lab, i) for i, lab in enumerate(labels)], "label string, code int") \
-        .write.mode("overwrite").parquet(os.path.join(path, "labels"))
-    pred = model.transform(feats.filter(F.col("is_test")))
-    return _decode(pred, labels, target, recipe)
-
-
-def train_tabular_models(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Test accuracy and macro F1 of the tree and boosted tabular recipes per
-    target; each fitted recipe and its per-class report are saved."""
-    cleaned = cleaned_tickets(spark, tables_dir).filter(
-        F.col("category").isNotNull() & F.col("priority").isNotNull())
-    base = job_path(spark, "tabular_models", input_version(spark, tables_dir))
-    preds = []
+    `is_best` marks the first round with the highest accuracy of its target."""
+    tm, feats = triage_models(spark, tables_dir)
+    counts = feats.agg(F.count_if(~F.col("is_test")).alias("train"), F.count_if("is_test").alias("test")).first()
+    tallies = []
     for t in TARGETS:
-        labelled = cleaned.withColumn("label", F.col(t))
-        tree_rows = cut_lineage(P.hash_split(labelled))
-        preds.append(fit_tabular_recipe(tree_rows, "decision_tree", t, os.path.join(base, "decision_tree", t)))
-        boost_rows = cut_lineage(P.stratified_split(labelled))
-        preds.append(fit_tabular_recipe(boost_rows, "boosted_trees", t, os.path.join(base, "boosted_trees", t)))
-    allp = preds[0]
-    for p in preds[1:]:
-        allp = allp.unionByName(p)
-    allp = cut_lineage(allp)
-    MT.classification_report(allp).write.mode("overwrite").parquet(os.path.join(base, "classification_report"))
-    out = MT.accuracy(allp).join(MT.macro_f1(allp), ["model", "target"])
-    return out.select(F.col("model").alias("recipe"), "target", "accuracy", "macro_f1")
+        code = F.array_position(F.array(*map(F.lit, tm.labels[t])), F.col(t)) - 1
+        staged = tm.models[t].transform_by_round(feats.where("is_test").select(code.alias("actual"), "features"))
+        each = staged.select("actual", F.posexplode("predictions").alias("round", "predicted"))
+        tallies.append(each.groupBy(F.lit(t).alias("target"), (F.col("round") + 1).alias("round"), "actual", "predicted").agg(
+            F.count(F.lit(1)).alias("n")))
+    tally = cut_lineage(tallies[0].union(tallies[1]), "tally")
+
+    # F1 of a label is 2 * hits / (rows with it + predictions of it); labels with neither don't count.
+    hits = F.when(F.col("actual") == F.col("predicted"), F.col("n")).otherwise(0)
+    sides = tally.select("target", "round", F.explode(F.array(
+        F.struct(F.col("actual").cast("int").alias("label"), hits.alias("hits"), "n"),
+        F.struct(F.col("predicted").alias("label"), F.lit(0).cast("long").alias("hits"), "n"))).alias("side"))
+    per_label = sides.groupBy("target", "round", "side.label").agg((2 * F.sum("side.hits") / F.sum("side.n")).alias("f1"), F.sum("side.hits").alias("hits"))
+    scores = per_label.groupBy("target", "round").agg((F.sum("hits") / counts["test"]).alias("accuracy"), F.avg("f1").alias("macro_f1"))
+    best = F.min(F.struct(-F.col("accuracy"), "round")).over(Window.partitionBy("target"))["round"]
+    return scores.select("target", "round", F.lit(counts["train"]).cast("long").alias("train_rows"),
+                         F.lit(counts["test"]).cast("long").alias("test_rows"), "accuracy", "macro_f1",
+                         (F.col("round") == best).alias("is_best"))
+
+
+def triage_scoring_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often the triage models give the label that support staff gave, per request channel and target.
+
+    A request that the junk gate rejects counts as wrong; requests without a label don't count."""
+    found = triage_help_requests(spark, tables_dir)
+    channels = distinct_requests(spark, tables_dir).select("request_id", "channel")
+    given = read_table(spark, tables_dir, "request_labels").select("request_id", *[F.col(t).alias(f"given_{t}") for t in TARGETS])
+
+    def plain(column: Column) -> Column:
+        return F.lower(strip_ws(column))
+
+    rows = found.join(channels, "request_id").join(given, "request_id").select("channel", "verdict", F.explode(F.array(*[
+        F.struct(F.lit(t).alias("target"), plain(F.col(t)).alias("predicted"), plain(F.col(f"given_{t}")).alias("given"))
+        for t in TARGETS])).alias("p")).select("channel", "verdict", "p.*").where("given <> ''")
+    counted = rows.groupBy("channel", "target").agg(
+        F.count(F.lit(1)).alias("labelled"), F.count_if(F.col("verdict") != "accepted").alias("rejected"),
+        F.count_if((F.col("verdict") == "accepted") & (F.col("predicted") == F.col("given"))).alias("correct"))
+    return counted.withColumn("accuracy", F.col("correct") / F.col("labelled"))
 
 
 def assemble_feature_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The learners' input per ticket and target: one sparse vector holding the
     TF-IDF weights followed by the encoded metadata, given as its length and
     the indices and values of its non-zero entries."""
-    from pyspark.ml.functions import vector_to_array
     parts = []
     for t in TARGETS:
         tf = shared_features(spark, tables_dir, t)
-        dense = vector_to_array("features")
-        nz = F.filter(F.transform(dense, lambda v, i: F.struct(i.alias("i"), v.alias("v"))), lambda s: s["v"] != 0)
+        indices, values = B.sparse_entries()
+        filled = F.filter(F.arrays_zip(indices.alias("i"), values.alias("v")), lambda entry: entry["v"] != 0)
         parts.append(tf.frame.select(
-            "ticket_id", F.lit(t).alias("target"), "is_test",
-            F.lit(tf.n_features).alias("n_features"),
-            F.transform(nz, lambda s: s["i"]).alias("indices"),
-            F.transform(nz, lambda s: s["v"]).alias("values")))
+            "ticket_id", F.lit(t).alias("target"), "is_test", F.lit(tf.n_features).alias("n_features"),
+            filled["i"].alias("indices"), filled["v"].alias("values")))
     return parts[0].unionByName(parts[1])
