@@ -34,6 +34,9 @@ TREE_CATEGORICAL = ("product", "status", "channel", "region", "customer_gender",
                     "preferred_contact_time", "customer_segment")
 NOT_FEATURES = {*IDENTIFIER_FIELDS, *DATE_FIELDS, *TARGETS, "issue_description", "resolution_notes", "is_test", "label"}
 
+#: Least gain of a split in the tree recipe. Ticket metadata tells little, and smaller gains come about by chance.
+MIN_GAIN = 0.01
+
 PARTS = ("fills", "encoder", "model", "labels")
 
 
@@ -109,7 +112,7 @@ def encoder_of(categorical: list[str], numeric: list[str]) -> Pipeline:
         VectorAssembler(inputCols=[*vectors, *numeric], outputCol="features", handleInvalid="keep")])
 
 
-def fit_recipe(train: DataFrame, name: str, boosting: B.BoostingPreset = B.SERVING_BOOSTING) -> TabularRecipe:
+def fit_recipe(train: DataFrame, name: str, boosting: B.BoostingPreset = B.TABULAR_BOOSTING) -> TabularRecipe:
     """Fits every part on the training rows (cleaned tickets with their `label`)."""
     if name == "decision_tree":
         categorical, numeric = list(TREE_CATEGORICAL), list(MEASURE_FIELDS)
@@ -128,7 +131,7 @@ def fit_recipe(train: DataFrame, name: str, boosting: B.BoostingPreset = B.SERVI
     recipe = TabularRecipe(name, fills, scales, encoder, None, labels)
     code = F.array_position(F.array(*map(F.lit, labels)), F.col("label")) - 1
     ready = cut_lineage(recipe.features(train).select("ticket_id", code.cast("double").alias("label_index"), "features"), "features")
-    recipe.model = (M.decision_tree(depth=15) if name == "decision_tree" else B.BoostedTrees(boosting)).fit(ready)
+    recipe.model = (M.decision_tree(depth=15, min_gain=MIN_GAIN) if name == "decision_tree" else B.BoostedTrees(boosting)).fit(ready)
     return recipe
 
 
