@@ -69,8 +69,9 @@ def raw_load_counts(tokens: DataFrame, rules: CleaningRules = DEFAULT_RULES) ->
 
 
 def build_quality_report(counts: DataFrame, flagged: DataFrame,
-                         rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
-    """Long-form report (metric, column_name, value) of one cleaning run. The
+                         rules: CleaningRules = DEFAULT_RULES, skipped: int = 0) -> DataFrame:
+    """Long-form report (metric, column_name, value) of one cleaning run; `skipped`
+    is the number of records that couldn't be read. The
     duplicates are the valid lines that were not retained, so no extra pass
     over the keys is needed."""
     spark = flagged.sparkSession
@@ -116,6 +117,6 @@ def build_quality_report(counts: DataFrame, flagged: DataFrame,
         ("rows_removed_total", None, removed),
         ("rows_retained_total", None, retained),
         ("retention_percentage", None, round(100.0 * retained / lines, 2) if lines else 0.0),
-        ("corrupt_rows_skipped", None, 0),
+        ("corrupt_rows_skipped", None, skipped),
     ]
     return spark.createDataFrame([(m, c, float(v)) for m, c, v in rows], REPORT_SCHEMA)

@@ -56,9 +56,9 @@ def standardize_retained(df: DataFrame, rules: CleaningRules = DEFAULT_RULES) ->
 
 
 def clean_ticket_load(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES,
-                      fences: dict | None = None) -> CleanResult:
-    """Clean a raw ticket load (every ticket field as text, plus `batch_no` and
-    `line_no` giving file order). Fences are fitted on the retained rows unless
+                      fences: dict | None = None, skipped: int = 0) -> CleanResult:
+    """Clean a raw ticket load (every ticket field as text, plus the columns of
+    `rules` that give file order). `skipped` records go into the report only. Fences are fitted on the retained rows unless
     given. The cleaned frame keeps the flag columns until `finish` drops them."""
     C.require_columns(raw, [rules.key, *rules.order_columns])
     line = rules.line_column
@@ -83,7 +83,7 @@ def clean_ticket_load(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES,
         fences = C.fit_fences(staged, rules.measure_ranges)
     clipped = C.clip_outliers(staged, fences)
     counts = raw_load_counts(keyed, rules)
-    report = build_quality_report(counts, clipped, rules)
+    report = build_quality_report(counts, clipped, rules, skipped)
     return CleanResult(cleaned=clipped, rejected=rejected, report=report, fences=fences)
 
 
@@ -95,12 +95,16 @@ def run_clean_job(raw: DataFrame, out_dir: str, rules: CleaningRules = DEFAULT_R
                   fences: dict | None = None) -> dict:
     """Clean `raw` and write `cleaned`, `rejected` and `report` Parquet tables
     under `out_dir`, replacing earlier output. Returns the three paths."""
-    result = clean_ticket_load(raw, rules, fences)
+    return write_clean_result(clean_ticket_load(raw, rules, fences), out_dir, rules)
+
+
+def write_clean_result(result: CleanResult, out_dir: str, rules: CleaningRules = DEFAULT_RULES) -> dict:
+    """Write a cleaning run's tables under `out_dir`, replacing earlier output; returns their paths."""
     paths = {name: os.path.join(out_dir, name) for name in ("cleaned", "rejected", "report", "fences")}
     output_frame(result.cleaned, rules).write.mode("overwrite").parquet(paths["cleaned"])
     result.rejected.write.mode("overwrite").parquet(paths["rejected"])
     result.report.write.mode("overwrite").parquet(paths["report"])
-    save_fences(raw.sparkSession, result.fences, paths["fences"])
+    save_fences(result.cleaned.sparkSession, result.fences, paths["fences"])
     return paths
 
 

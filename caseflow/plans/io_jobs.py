@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseflow.plans.clean_sql import CLEAN_TICKETS_SQL
-from caseflow.plans.cleaning import cleaned_tickets, input_version
-from caseflow.rules import DATE_FIELDS, FLAG_FIELDS, TICKET_FIELDS
-from caseflow.session import job_path, read_table
-from caseflow.sources import csv_lines as CL
+from caseflow.plans.cleaning import clean_ticket_load, cleaned_tickets, input_version, write_clean_result
+from caseflow.rules import DATE_FIELDS, FLAG_FIELDS, TICKET_FIELDS, CleaningRules
+from caseflow.session import cut_lineage, job_path, read_table
+from caseflow.sources.csv_lines import parse_export_lines
 from caseflow.sources import warehouse as W
 
 
@@ -21,7 +21,7 @@ def run_export_parse(lines: DataFrame, out_dir: str) -> dict:
     `out_dir`. Fails when the input is empty."""
     if lines.limit(1).count() == 0:
         raise ValueError("no export lines to parse")
-    parsed = CL.parse_export_lines(lines)
+    parsed = parse_export_lines(lines)
     paths = {k: os.path.join(out_dir, k) for k in ("records", "overlong", "counts")}
     parsed.records.write.mode("overwrite").parquet(paths["records"])
     parsed.overlong.write.mode("overwrite").parquet(paths["overlong"])
@@ -40,6 +40,37 @@ def parse_ticket_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(paths["records"])
 
 
+EXPORT_RULES = CleaningRules(order_columns=("record",), line_column="record")
+
+
+def clean_exports(lines: DataFrame, out_dir: str) -> dict:
+    """Parse export lines (file_name, line_no, line) and clean their records as one load.
+
+    File order is the name of the file, then the line, however the lines are partitioned. Writes the
+    tables `cleaned`, `rejected` (file_name, line_no, reason), `overlong` (with the raw line), `report`
+    and `fences` under `out_dir`, replacing earlier ones, and returns their paths. Fails if there
+    are no lines or a file's header has no ticket_id."""
+    if lines.isEmpty():
+        raise ValueError("no export lines to clean")
+    parsed = parse_export_lines(lines)
+    headless = [row["file_name"] for row in parsed.headers.where("coalesce(_p0, 0) = 0").limit(10).collect()]
+    if headless:
+        raise ValueError(f"no {TICKET_FIELDS[0]} in the header of: {', '.join(headless)}")
+    overlong = os.path.join(out_dir, "overlong")
+    parsed.overlong.write.mode("overwrite").parquet(overlong)
+    records = cut_lineage(parsed.records.select(F.struct("file_name", "line_no").alias("record"), *TICKET_FIELDS), "records")
+    skipped = lines.sparkSession.read.parquet(overlong).count()
+    result = clean_ticket_load(records, EXPORT_RULES, skipped=skipped)
+    result.rejected = result.rejected.select("record.*", "raw_ticket_id", "reason")
+    return {**write_clean_result(result, out_dir, EXPORT_RULES), "overlong": overlong}
+
+
+def clean_ticket_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per valid ticket of the CSV exports, cleaned like the raw load."""
+    out = job_path(spark, "clean_exports", input_version(spark, tables_dir))
+    return spark.read.parquet(clean_exports(read_table(spark, tables_dir, "ticket_exports"), out)["cleaned"])
+
+
 def export_cleaned_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write cleaned tickets as CSV (replacing earlier output) and read them back."""
     cleaned = cleaned_tickets(spark, tables_dir)

@@ -16,7 +16,7 @@ from caseflow.operators import retrieval as R
 from caseflow.operators.embedding import embed_column
 from caseflow.plans.clean_sql import SQL_TOKENS, sql_q, sql_strip
 from caseflow.plans.cleaning import input_version
-from caseflow.session import job_path, read_table
+from caseflow.session import cut_lineage, job_path, read_table
 
 
 
@@ -109,7 +109,7 @@ WHERE rank <= 3
 
 
 def approx_similar_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Approximate three-nearest search (inverted file over k-means clusters)."""
+    """Approximate three-nearest search (inverted file over lists around drawn cases)."""
     return _hits(spark, tables_dir, approximate=True)
 
 
@@ -206,6 +206,34 @@ def generate_resolutions(spark: SparkSession, tables_dir: str, generator=None) -
     return R.generate_answers(prompts, generator or offline_generator)
 
 
+def answer_requests_from_text(spark: SparkSession, tables_dir: str, encoder_factory=None, generator=None) -> DataFrame:
+    """doc_ids, sources, answer and error for each request, from its text alone.
+
+    Requests and case documents go through one encoder, and each distinct text is searched and answered
+    once, so equal texts get equal results. `generator` answers a prompt; its failures stay in their rows
+    as `error`. Without one the answer is the nearest case's resolution. A blank text gives NULLs."""
+    requests = distinct_requests(spark, tables_dir).select("request_id", "text")
+    texts = cut_lineage(requests.where(~G.blank("text")).groupBy("text").agg(F.min("request_id").alias("query_id")), "texts")
+    docs = cut_lineage(build_case_documents(spark, tables_dir).select(
+        "doc_id", "page_content", embed_column("page_content", encoder_factory).alias("embedding")), "case-vectors")
+    hits = R.exact_top_k(texts.select("query_id", embed_column("text", encoder_factory).alias("embedding")), docs, k=3)
+    named = hits.join(docs.select("doc_id", "page_content"), "doc_id")
+    ordered = F.array_sort(F.collect_list(F.struct("rank", "doc_id", "page_content")))
+    found = texts.join(named.groupBy("query_id").agg(ordered.alias("hits")), "query_id", "left").select(
+        "query_id", "text", F.coalesce(F.col("hits.doc_id"), F.array().cast("array<bigint>")).alias("doc_ids"),
+        F.coalesce(F.col("hits.page_content"), F.array().cast("array<string>")).alias("sources"))
+    found = cut_lineage(found, "found")
+    if generator is None:
+        cases = read_table(spark, tables_dir, "case_history").select(F.col("case_id").alias("nearest"), "resolution_notes")
+        answers = found.select("query_id", F.get("doc_ids", F.lit(0)).alias("nearest")).join(cases, "nearest", "left").select(
+            "query_id", F.coalesce("resolution_notes", F.lit(R.NO_SOLUTION)).alias("answer"), F.lit(None).cast("string").alias("error"))
+    else:
+        prompt = R.render_prompt(R.DEFAULT_PROMPT, F.array_join("sources", "\n\n"), F.col("text"))
+        answers = cut_lineage(R.generate_answers(found.select("query_id", prompt.alias("prompt")), generator, "query_id"), "answers")
+    results = found.join(answers, "query_id").drop("query_id")
+    return requests.join(results, "text", "left").select("request_id", "doc_ids", "sources", "answer", "error")
+
+
 def offline_generator(prompt: str) -> str:
     """Stand-in language model: the first `Resolution:` line of the context."""
     for line in prompt.splitlines():

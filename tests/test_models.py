@@ -5,8 +5,8 @@ import os
 
 from pyspark.sql import functions as F
 
+from caseflow.operators import boosting as B
 from caseflow.operators import metrics as MT
-from caseflow.operators import models as M
 from caseflow.plans import modeling
 from caseflow.plans.cleaning import cleaned_tickets
 
@@ -17,8 +17,8 @@ def _majority_share(preds):
 
 
 def test_triage_models_reload_and_beat_majority(spark, tiny, scratch):
-    tm, feats = modeling.fit_triage(cleaned_tickets(spark, tiny), M.BoostingPreset(rounds=10, depth=4, rate=0.3))
-    assert {trees.getNumTrees for model in tm.models.values() for trees in model.models} == {10}
+    tm, feats = modeling.fit_triage(cleaned_tickets(spark, tiny), B.BoostingPreset(rounds=10, depth=4, rate=0.3))
+    assert {model.rounds for model in tm.models.values()} == {len(model.trees) for model in tm.models.values()} == {10}
     before = modeling.triage_predictions(tm, feats).cache()
     path = os.path.join(scratch, "triage")
     modeling.save_triage(spark, tm, path)

@@ -1,17 +1,37 @@
 """Export fields with quotes, large ids, dates in any zone, ties in search and streams over folders. All rows are made up."""
 
+import random
+
 from pyspark.sql import functions as F
 
 from caseflow.functions.values import parse_positive_id, parse_timestamp
 from caseflow.operators.retrieval import exact_top_k
 from caseflow.plans.stream_jobs import ingest_help_requests
-from caseflow.sources.csv_lines import field_count
+from caseflow.sources.csv_lines import split_fields, unquoted
+
+
+def fields_of(line):
+    """Cuts a line at each comma that an even number of quotes precedes."""
+    fields, quotes = [""], 0
+    for c in line:
+        quotes += c == '"'
+        if c == "," and quotes % 2 == 0:
+            fields.append("")
+        else:
+            fields[-1] += c
+    return [f[1:-1].replace('""', '"') if len(f) > 1 and f[0] == f[-1] == '"' else f for f in fields]
 
 
-def test_quoted_fields_are_counted_whole(spark):
-    lines = {'1,"said ""no"", left",z': 3, 'a,b': 2, '"a,b",,': 3, '"",x': 2, '1,"he said, see "notes"",z': 3, '"""a"",""b""",c': 2}
-    rows = spark.createDataFrame([(line,) for line in lines], "line string").select("line", field_count(F.col("line")).alias("n")).collect()
-    assert {row.line: row.n for row in rows} == lines
+def test_commas_between_quotes_are_text(spark):
+    random.seed(4)
+    lines = ['3,a"b,c"d,e,f', '1,"said ""no"", left",z', '"a,b",,', '"",x', '1,"he said, see "notes"",z', '"""a"",""b""",c', ",", '"', ',"a,b']
+    lines += ["".join(random.choice('ab",, é') for _ in range(random.randint(1, 30))) for _ in range(500)]
+    lines.append("1," + '"x ""y"", z",' * 3_000)
+    rows = spark.createDataFrame([(line,) for line in lines], "line string").select(
+        "line", F.transform(split_fields(F.col("line")), unquoted).alias("fields")).collect()
+    assert fields_of(lines[0]) == ["3", 'a"b,c"d', "e", "f"]
+    for row in rows:
+        assert row.fields == fields_of(row.line), row.line
 
 
 def test_exponent_ids_keep_all_digits(spark):
