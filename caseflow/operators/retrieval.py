@@ -91,9 +91,11 @@ def _nearest_of_block(k: int):
                 q = np.stack(part["embedding"].to_numpy()).astype(np.float64)
                 q_sq = (q * q).sum(axis=1)
                 screen = q_sq[:, None] + d_sq - 2.0 * q @ d.T
+                if "at" in queries:
+                    screen[docs["at"].to_numpy() >= part["at"].to_numpy()[:, None]] = np.inf
                 limit = np.partition(screen, last, axis=1)[:, last] + ROUNDING * (q_sq + d_sq.max())
                 for i, query in enumerate(part["query_id"]):
-                    near = np.flatnonzero(screen[i] <= limit[i])
+                    near = np.flatnonzero((screen[i] <= limit[i]) & (screen[i] < np.inf))
                     exact = np.sqrt(((d[near] - q[i]) ** 2).sum(axis=1))
                     best = np.lexsort((ids[near], exact))[:k]
                     found += zip([query] * len(best), ids[near][best].tolist(), exact[best].tolist())
@@ -116,9 +118,10 @@ def _top_k_by_cell(queries: DataFrame, docs: DataFrame, k: int) -> DataFrame:
         return F.explode(F.sequence(F.lit(0), F.col(name) - 1))
 
     sizes = parts(queries, "q_parts").join(parts(docs, "d_parts"), "cell")
-    q = queries.join(sizes, "cell").select("query_id", "embedding", "cell", every("d_parts").alias("d_part"), F.pmod(
+    times = ["at"] if "at" in queries.columns else []
+    q = queries.join(sizes, "cell").select("query_id", "embedding", "cell", *times, every("d_parts").alias("d_part"), F.pmod(
         F.xxhash64("query_id"), "q_parts").cast("int").alias("q_part"))
-    d = docs.join(sizes, "cell").select("doc_id", "embedding", "cell", every("q_parts").alias("q_part"), F.pmod(
+    d = docs.join(sizes, "cell").select("doc_id", "embedding", "cell", *times, every("q_parts").alias("q_part"), F.pmod(
         F.xxhash64("doc_id"), "d_parts").cast("int").alias("d_part"))
     pair = ["cell", "q_part", "d_part"]
     hits = q.groupBy(*pair).cogroup(d.groupBy(*pair)).applyInPandas(_nearest_of_block(k), HITS)
@@ -126,16 +129,19 @@ def _top_k_by_cell(queries: DataFrame, docs: DataFrame, k: int) -> DataFrame:
     return ranked.filter(F.col("rank") <= k).select("query_id", F.col("rank").cast("int"), "doc_id", "distance")
 
 
-def _vectors(rows: DataFrame, key: str, vector: str, name: str) -> DataFrame:
-    return rows.filter(F.col(vector).isNotNull()).select(F.col(key).alias(name), F.col(vector).alias("embedding"))
+def _vectors(rows: DataFrame, key: str, vector: str, name: str, at: str | None = None) -> DataFrame:
+    times = [F.unix_micros(F.col(at).cast("timestamp")).alias("at")] if at else []
+    return rows.filter(F.col(vector).isNotNull()).select(F.col(key).alias(name), F.col(vector).alias("embedding"), *times)
 
 
 def exact_top_k(queries: DataFrame, docs: DataFrame, k: int = 3, query_id: str = "query_id",
-                doc_id: str = "doc_id", vector: str = "embedding") -> DataFrame:
+                doc_id: str = "doc_id", vector: str = "embedding", asked_at: str | None = None,
+                known_at: str | None = None) -> DataFrame:
     """(query_id, rank, doc_id, distance): the k documents nearest each query by
-    Euclidean distance, ties to the smaller doc_id. Rows without a vector are ignored."""
-    q = _vectors(queries, query_id, vector, "query_id").dropDuplicates(["query_id"])
-    d = _vectors(docs, doc_id, vector, "doc_id")
+    Euclidean distance, ties to the smaller doc_id. Rows without a vector are ignored.
+    With the names of two time columns, only documents known before the query count."""
+    q = _vectors(queries, query_id, vector, "query_id", asked_at).dropDuplicates(["query_id"])
+    d = _vectors(docs, doc_id, vector, "doc_id", known_at)
     return _top_k_by_cell(q.withColumn("cell", F.lit(0)), d.withColumn("cell", F.lit(0)), k)
 
 

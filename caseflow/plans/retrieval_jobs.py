@@ -6,11 +6,12 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from caseflow.functions.strings import normalize_text
+from caseflow.functions.strings import normalize_text, strip_ws
 from caseflow.operators import gate as G
 from caseflow.operators import retrieval as R
 from caseflow.operators.embedding import embed_column
@@ -81,6 +82,51 @@ INDEX_CASE_HISTORY_SQL = (
     "JOIN case_vectors v ON v.case_id = d.doc_id")
 
 
+def extend_case_index(cases: DataFrame, vectors: DataFrame, path: str) -> int:
+    """Add the closed cases that a saved index lacks, and return their number.
+
+    The index keeps `closed_at` and is cut into months of it. Only its ids are read, so the cost follows
+    the new cases; a repeated run adds none twice. The first run makes the index."""
+    spark = cases.sparkSession
+    new = R.case_documents(cases).join(vectors.select(F.col("case_id").alias("doc_id"), "embedding"), "doc_id").join(
+        cases.select(F.col("case_id").alias("doc_id"), "closed_at"), "doc_id")
+    try:
+        new = new.join(open_case_index(spark, path).select("doc_id"), "doc_id", "left_anti")
+    except AnalysisException:
+        pass
+    new = cut_lineage(new.withColumn("closed_month", F.date_format("closed_at", "yyyy-MM")), "new-cases")
+    new.repartition("closed_month").write.mode("append").partitionBy("closed_month").parquet(path)
+    return new.count()
+
+
+def replay_case_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three nearest cases of each request among those closed before it came in.
+
+    The saved index is extended by the cases it lacks and searched after reopening it."""
+    path = job_path(spark, "case_log", input_version(spark, tables_dir))
+    extend_case_index(read_table(spark, tables_dir, "case_history"), read_table(spark, tables_dir, "case_vectors"), path)
+    asked = distinct_requests(spark, tables_dir).select("request_id", "submitted_at").join(
+        read_table(spark, tables_dir, "request_vectors"), "request_id")
+    hits = R.exact_top_k(asked, open_case_index(spark, path), k=3, query_id="request_id", asked_at="submitted_at", known_at="closed_at")
+    return hits.withColumnRenamed("query_id", "request_id")
+
+
+def score_case_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per category that staff gave to requests: how often the replayed search finds a case of it, first or at all."""
+    def plain(name: str) -> Column:
+        return F.lower(strip_ws(name))
+
+    labels = read_table(spark, tables_dir, "request_labels").select("request_id", plain("category").alias("category"))
+    asked = distinct_requests(spark, tables_dir).select("request_id").join(labels.where("category <> ''"), "request_id")
+    cases = read_table(spark, tables_dir, "case_history").select(F.col("case_id").alias("doc_id"), plain("category").alias("found"))
+    hits = replay_case_search(spark, tables_dir).join(cases, "doc_id").select("request_id", "rank", "found")
+    right = asked.join(hits, (asked["request_id"] == hits["request_id"]) & (asked["category"] == hits["found"])).groupBy(
+        asked["request_id"]).agg(F.min("rank").alias("rank"))
+    return asked.join(right, "request_id", "left").groupBy("category").agg(
+        F.count(F.lit(1)).alias("requests"), F.count_if(F.col("rank") == 1).alias("top1"), F.count("rank").alias("top3"),
+        F.avg(F.coalesce(1 / F.col("rank"), F.lit(0.0))).alias("mean_reciprocal_rank"))
+
+
 def _hits(spark: SparkSession, tables_dir: str, approximate: bool = False) -> DataFrame:
     docs = case_index(spark, tables_dir)
     queries = read_table(spark, tables_dir, "request_vectors")
@@ -108,6 +154,29 @@ WHERE rank <= 3
 """
 
 
+REPLAY_CASE_SEARCH_SQL = f"""
+WITH d AS (SELECT d.doc_id, c.closed_at, v.embedding FROM ({_DOCS_SQL}) d
+           JOIN case_vectors v ON v.case_id = d.doc_id JOIN case_history c ON c.case_id = d.doc_id),
+q AS (SELECT DISTINCT r.request_id, r.submitted_at, v.embedding FROM help_requests r JOIN request_vectors v USING (request_id)),
+p AS (SELECT q.request_id, d.doc_id, {_DIST_SQL} AS distance FROM q JOIN d ON d.closed_at < q.submitted_at)
+SELECT request_id, CAST(rank AS INTEGER) AS rank, doc_id, distance FROM (
+  SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY distance, doc_id) AS rank FROM p)
+WHERE rank <= 3
+"""
+
+SCORE_CASE_SUGGESTIONS_SQL = f"""
+WITH l AS (SELECT r.request_id, lower({sql_strip('l.category')}) AS category FROM request_labels l
+           JOIN (SELECT DISTINCT request_id FROM help_requests) r USING (request_id)
+           WHERE {sql_strip('l.category')} <> ''),
+h AS (SELECT h.request_id, h.rank, lower({sql_strip('c.category')}) AS found FROM ({REPLAY_CASE_SEARCH_SQL}) h
+      JOIN case_history c ON c.case_id = h.doc_id),
+b AS (SELECT l.category, l.request_id, min(h.rank) AS rank FROM l
+      LEFT JOIN h ON h.request_id = l.request_id AND h.found = l.category GROUP BY ALL)
+SELECT category, count(*) AS requests, count(*) FILTER (WHERE rank = 1) AS top1, count(rank) AS top3,
+  avg(coalesce(1.0 / rank, 0.0)) AS mean_reciprocal_rank FROM b GROUP BY category
+"""
+
+
 def approx_similar_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate three-nearest search (inverted file over lists around drawn cases)."""
     return _hits(spark, tables_dir, approximate=True)

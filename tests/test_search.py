@@ -1,8 +1,11 @@
 """Nearest-case search keeps its tie rule at any number of blocks."""
 
+import datetime as dt
+
 import numpy as np
 
 from caseflow.operators import retrieval as R
+from caseflow.plans.retrieval_jobs import extend_case_index, open_case_index
 
 
 def _frame(spark, vectors, name, first=0):
@@ -32,3 +35,18 @@ def test_search_without_rows(spark):
     for search in (R.exact_top_k, R.approx_top_k):
         assert search(spark.createDataFrame([], f"query_id {none}"), docs).count() == 0
         assert search(docs.withColumnRenamed("doc_id", "query_id"), spark.createDataFrame([], f"doc_id {none}")).count() == 0
+
+
+def test_saved_index_grows_without_repeats(spark, scratch):
+    """The cases are made up. An index that grew in two runs holds what one run would give."""
+    cases = spark.createDataFrame(
+        [(i, dt.datetime(2024, 1 + i % 3, 1), "It fails", "Restart it" if i else None) for i in range(9)],
+        "case_id long, closed_at timestamp, issue_description string, resolution_notes string")
+    vectors = _frame(spark, np.eye(9, dtype=np.float32), "case_id")
+    path = f"{scratch}/index"
+    assert [extend_case_index(cases.where(f"case_id < {n}"), vectors, path) for n in (5, 9, 9)] == [4, 4, 0]
+    found = open_case_index(spark, path)
+    assert sorted(row.doc_id for row in found.collect()) == list(range(1, 9))
+    asked = _frame(spark, np.eye(9, dtype=np.float32)[2:3], "query_id").selectExpr("*", "timestamp'2024-02-15' AS asked")
+    hits = R.exact_top_k(asked, found, k=9, asked_at="asked", known_at="closed_at").orderBy("rank").collect()
+    assert [row.doc_id for row in hits] == [1, 3, 4, 6, 7]
