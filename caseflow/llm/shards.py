@@ -71,8 +71,8 @@ def shard_documents(docs: DataFrame, n_shards: int, slot_map: DataFrame | None =
     """`docs` with size, text_crc32, virtual_slot, shard and slot.
 
     `slot` is the record's place in its shard, without gaps from 0, so (shard, slot) is its
-    address. `slot_map` is a map to keep using; by default a first version is made and
-    written to the shared work folder. A NULL text has size 8 and a NULL checksum. Equal rows
+    address. `slot_map` is a map to keep using, which needn't name every slot; by default
+    a first version is made and written to the shared work folder. A NULL text has size 8 and a NULL checksum. Equal rows
     get places of their own; an empty table gives an empty result; input columns with the
     names of added ones are replaced."""
     row = F.col("row")
@@ -86,6 +86,10 @@ def shard_documents(docs: DataFrame, n_shards: int, slot_map: DataFrame | None =
                         "slot-sizes")
     if slot_map is None:
         slot_map = cut_lineage(place_slots(slots, n_shards), "slot-map")
+    else:
+        # Slots that were empty when the map was made go to shards by their number.
+        own = F.coalesce("shard", F.col("virtual_slot") % n_shards)
+        slot_map = slots.join(slot_map, "virtual_slot", "left").select("virtual_slot", own.cast("int").alias("shard"), "version")
     before = F.sum("records").over(Window.partitionBy("shard").orderBy("virtual_slot")
                                    .rowsBetween(Window.unboundedPreceding, -1))
     starts = cut_lineage(slots.join(slot_map.drop("version"), "virtual_slot").select(

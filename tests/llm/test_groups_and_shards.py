@@ -162,3 +162,14 @@ def test_pipeline_stages_hand_on_documents(spark, odd):
         assert stage(spark, docs, odd).columns == docs.columns, name
     result = corpus_pipeline.run(spark, odd)
     assert result.columns[:len(docs.columns)] == docs.columns and result.count() > 0
+
+
+def test_a_reused_slot_map_keeps_every_document(spark):
+    docs = spark.range(1_000).selectExpr("id AS doc_id", "concat('text ', id) AS text")
+    sizes = shards.shard_documents(docs.where("doc_id < 200"), 4).groupBy("virtual_slot").agg(F.sum("size").alias("bytes"))
+    slot_map = shards.place_slots(sizes, 4)
+    first, again = (shards.shard_documents(docs, 4, slot_map).select("doc_id", "shard", "slot").collect() for _ in range(2))
+    assert len(first) == 1_000 and sorted(first) == sorted(again)
+    for shard in range(4):
+        own = sorted(row.slot for row in first if row.shard == shard)
+        assert own == list(range(len(own))) and len(own) > 150
