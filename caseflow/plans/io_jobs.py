@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseflow.plans.clean_sql import CLEAN_TICKETS_SQL
-from caseflow.plans.cleaning import clean_ticket_load, cleaned_tickets, input_version, write_clean_result
+from caseflow.plans.cleaning import clean_ticket_load, cleaned_tickets, input_tag, input_version, write_clean_result
 from caseflow.rules import DATE_FIELDS, FLAG_FIELDS, TICKET_FIELDS, CleaningRules
 from caseflow.session import cut_lineage, job_path, read_table
 from caseflow.sources.csv_lines import parse_export_lines
@@ -74,12 +74,13 @@ def clean_ticket_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
 def export_cleaned_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write cleaned tickets as CSV (replacing earlier output) and read them back."""
     cleaned = cleaned_tickets(spark, tables_dir)
-    path = W.write_csv(cleaned, job_path(spark, "cleaned_csv", input_version(spark, tables_dir)))
+    path = W.write_csv(cleaned, job_path(spark, "cleaned_csv", input_tag(tables_dir)))
     return W.read_csv(spark, path, cleaned.schema)
 
 
 def warehouse_path(spark: SparkSession, tables_dir: str) -> str:
-    return job_path(spark, "warehouse", input_version(spark, tables_dir), "tickets")
+    """Folder of the warehouse table: the same for every state of the input, so a new load replaces the last."""
+    return job_path(spark, "warehouse", input_tag(tables_dir), "tickets")
 
 
 _LOADS: dict = {}

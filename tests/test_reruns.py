@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from caseflow.operators.embedding import hashing_encoder
-from caseflow.plans import cleaning, retrieval_jobs, stream_jobs
+from caseflow.plans import cleaning, io_jobs, retrieval_jobs, stream_jobs
 from caseflow.session import read_table
 from caseflow.sources import warehouse as W
 
@@ -18,7 +18,11 @@ def test_added_lines_are_cleaned_in_the_same_session(spark, odd, scratch):
     late = raw.filter("ticket_id = '12345678901' or line_no % 2 = 1")
     raw.join(late, "line_no", "left_anti").select(raw.columns).write.parquet(table)
     before = cleaning.cleaned_tickets(spark, scratch).count()
+    place = io_jobs.warehouse_path(spark, scratch)
+    assert io_jobs.load_ticket_warehouse(spark, scratch).count() == before
     late.write.mode("append").parquet(table)
+    loaded = io_jobs.load_ticket_warehouse(spark, scratch).count()
+    assert io_jobs.warehouse_path(spark, scratch) == place and loaded == W.read_parquet_table(spark, place).count() > before
     assert before < cleaning.cleaned_tickets(spark, scratch).count() == cleaning.cleaned_tickets(spark, odd).count()
 
 
