@@ -14,6 +14,11 @@ def gnu_title(name: str, version: str, year: str) -> str:
             "permitted to copy and distribute verbatim copies of this license document, but changing it is not allowed.")
 
 
+#: Words that name a licence. A notice that has some isn't there without each of them.
+NAMING_WORDS = frozenset(
+    "affero apache attribution boost by cc cc0 commons creative eclipse general gnu lesser library mit mozilla nc "
+    "noncommercial sa sharealike".split())
+
 NOTICES = {
     "mit": (
         "Released under the MIT License.",

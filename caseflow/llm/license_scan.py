@@ -2,7 +2,8 @@
 
 Words that occur once in the text and once in the notice anchor the alignment. The longest
 run of anchors in the same order is kept, and the gaps between them are aligned the same
-way. The share of the notice's words that end up aligned is its coverage."""
+way. The share of the notice's words that end up aligned is its coverage. The words that name
+the licence and its version must be among them."""
 
 from __future__ import annotations
 
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caseflow.llm.columns import packed
-from caseflow.llm.license_notices import NOTICES
+from caseflow.llm.license_notices import NAMING_WORDS, NOTICES
 
 MIN_COVERAGE = 0.8
 WORD = re.compile(r"\w+")
@@ -75,6 +76,7 @@ class Notice:
     words: list[str]
     may_miss: int
     telling: dict[str, list[int]]
+    naming: frozenset[str]
 
     @classmethod
     def of(cls, license: str, wording: str, min_coverage: float) -> Notice:
@@ -83,7 +85,9 @@ class Notice:
         telling: dict[str, list[int]] = {}
         for i in sorted(range(len(words)), key=lambda i: (-len(words[i]), i))[:may_miss + 1]:
             telling.setdefault(words[i], []).append(i)
-        return cls(license, words, may_miss, telling)
+        # The licence's own name gives the version; its zeros are often left out.
+        names = NAMING_WORDS | set(WORD.findall(license.lower().replace("-", " "))) - {"0"}
+        return cls(license, words, may_miss, telling, frozenset(names & set(words)))
 
 
 @dataclass(frozen=True)
@@ -93,7 +97,8 @@ class Scanner:
     def scan(self, text: str | None) -> list[dict]:
         """Notices in a text: licence, coverage and the characters from start to end."""
         lowered = (text or "").lower()
-        likely = [notice for notice in self.notices if any(word in lowered for word in notice.telling)]
+        likely = [notice for notice in self.notices if all(word in lowered for word in notice.naming)
+                  and any(word in lowered for word in notice.telling)]
         if not likely:
             return []
         spans = [match.span() for match in WORD.finditer(lowered)]
@@ -113,7 +118,8 @@ class Scanner:
                     continue
                 first = max(0, begin - slack)
                 aligned = patience(words[first:max(0, begin + size + slack)], notice.words)
-                if len(aligned) >= size - slack and aligned:
+                named = notice.naming <= {notice.words[at] for _, at in aligned}
+                if len(aligned) >= size - slack and aligned and named:
                     start, done = first + aligned[0][0], first + aligned[-1][0]
                     found.append((len(aligned), len(aligned) / size, notice.license, start, done))
         kept: list[tuple] = []
@@ -132,7 +138,8 @@ def scan_licenses(docs: DataFrame, notices: dict[str, tuple[str, ...]] | None =
 
     `notices` gives one or more wordings for each licence. Case, punctuation and line breaks
     don't matter. NULL and empty texts have no notice; a notice that comes twice gives two
-    rows; repeated documents each give theirs; other columns are ignored."""
+    rows; repeated documents each give theirs; an empty table gives an empty result; other
+    columns are ignored."""
     scanner = Scanner([Notice.of(name, wording, min_coverage)
                        for name, wordings in (notices or NOTICES).items() for wording in wordings])
 

@@ -127,6 +127,14 @@ def test_licenses_that_differ_in_a_word_are_told_apart():
     assert [scanner.scan(header.format(version))[0]["license"] for version in (2, 3)] == ["gpl-2.0", "gpl-3.0"]
 
 
+def test_a_notice_needs_the_name_of_its_license():
+    scanner = license_scan.Scanner([license_scan.Notice.of(name, wording, license_scan.MIN_COVERAGE)
+                                    for name, wordings in NOTICES.items() for wording in wordings])
+    for text in ("Released under the Apache License.", "It was released under the old license of the city."):
+        assert "mit" not in [one["license"] for one in scanner.scan(text)]
+    assert [one["license"] for one in scanner.scan("Released under MIT License")] == ["mit"]
+
+
 def test_patience_alignment_is_in_order():
     assert license_scan.patience("a b c d x e f".split(), "a c b d e g f".split()) in (
         [(0, 0), (1, 2), (3, 3), (5, 4), (6, 6)], [(0, 0), (2, 1), (3, 3), (5, 4), (6, 6)])
