@@ -26,7 +26,7 @@ def count_document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The near-duplicate group of each document, named by its smallest doc_id."""
-    return near_duplicates.near_duplicates(read_table(spark, tables_dir, "documents")).drop("text_hash")
+    return near_duplicates.near_duplicates(read_table(spark, tables_dir, "documents")).drop("text_hash", "component")
 
 
 def mix_document_sources(spark: SparkSession, tables_dir: str) -> DataFrame:

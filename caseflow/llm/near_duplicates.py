@@ -161,10 +161,11 @@ def near_links(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
 
 def near_duplicates(docs: DataFrame, max_bits: int = MAX_BITS, shingle_words: int = SHINGLE_WORDS,
                     key: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row per document: doc_id, fingerprint (16 hex digits), component_id, text_hash.
+    """One row per document: doc_id, fingerprint (16 hex digits), component_id, text_hash, component.
 
     A component is a set of documents that chains of linked fingerprints connect; its id is
-    the smallest doc_id in it. NULL and empty texts have fingerprint zero and link like any
+    the smallest doc_id in it. `component` tells components apart also where rows of several
+    share an id. NULL and empty texts have fingerprint zero and link like any
     other. NULL ids are ignored for component ids, unless a component has no other. Repeated
     rows each get a row; an empty table gives an empty result; other columns are ignored."""
     marked = cut_lineage(fingerprints(docs, key, text, shingle_words), "fingerprints")
@@ -173,9 +174,9 @@ def near_duplicates(docs: DataFrame, max_bits: int = MAX_BITS, shingle_words: in
     grouped = distinct.join(groups, distinct["fingerprint"] == groups["node"], "left").select(
         "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component"))
     smallest = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    labels = grouped.join(smallest, "component").select("fingerprint", "component_id")
+    labels = grouped.join(smallest, "component").select("fingerprint", "component_id", "component")
     return marked.join(labels, "fingerprint").select(
-        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id", "text_hash")
+        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id", "text_hash", "component")
 
 
 def keep_one_per_group(docs: DataFrame, max_bits: int = MAX_BITS, shingle_words: int = SHINGLE_WORDS,
@@ -183,12 +184,10 @@ def keep_one_per_group(docs: DataFrame, max_bits: int = MAX_BITS, shingle_words:
     """`docs` with one document of each near-duplicate group: the one with the smallest id.
 
     Repeated rows count as copies. Between documents without an id, or with the same one, the
-    hash of the text decides."""
+    hash of the text decides. An empty table stays empty."""
     found = near_duplicates(docs, max_bits, shingle_words, key, text)
     order = F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id").alias("id"), F.col("text_hash").alias("hash"))
-    # A component whose members all lack an id has no id either; its members are told apart by fingerprint.
-    group = [F.col("component_id"), F.when(F.col("component_id").isNull(), F.col("fingerprint")).alias("own")]
-    first = found.groupBy(*group).agg(F.min(order).alias("first")).select("first.id", "first.hash")
+    first = found.groupBy("component").agg(F.min(order).alias("first")).select("first.id", "first.hash")
     rows = packed(docs, key, text).withColumn("text_hash", F.xxhash64(F.col("row")[text]))
     rows = rows.withColumn("doc_id", F.col("row")[key])
     kept = rows.join(first, rows["doc_id"].eqNullSafe(first["id"]) & (rows["text_hash"] == first["hash"]), "left_semi")
