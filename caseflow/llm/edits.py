@@ -2,11 +2,22 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Hashable, Iterable, Sequence
 
 #: ASCII letters and digits stay; everything else in ASCII separates words.
 WORD_BYTES = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
 
+#: Characters of scripts that don't put spaces between words: each counts as a word.
+UNSPACED = re.compile("[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u4DBF\u4E00-\u9FFF\uF900-\uFAFF\U00020000-\U0003FFFF]")
+
+
+def words_of(text: str) -> list[bytes]:
+    """Lower-case words without punctuation; single characters in scripts without spaces."""
+    if not text.isascii():
+        text = UNSPACED.sub(r" \g<0> ", text)
+    return text.lower().encode().translate(WORD_BYTES).split()
+
 
 def positions(pattern: Iterable[Hashable]) -> dict[Hashable, int]:
     """For each symbol, the bits of the positions at which a pattern has it."""

@@ -66,6 +66,12 @@ def test_one_document_of_each_group_stays(spark):
     assert near_duplicates.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_unrelated_documents_that_share_an_id_all_stay(spark):
+    texts = [" ".join(f"{own}{i}" for i in range(80)) for own in "abc"]
+    docs = spark.createDataFrame([(1, text) for text in [*texts, texts[0]]], "doc_id long, text string")
+    assert sorted(row.text for row in near_duplicates.keep_one_per_group(docs).collect()) == texts
+
+
 def test_leaks_are_found_despite_edits(spark):
     random.seed(7)
     common = [f"c{i}" for i in range(30)]
@@ -104,6 +110,22 @@ def test_short_items_are_all_found(spark):
     assert all(found[i, i] == 0 and found[1000 + i, i] == len(item) // 5 for i, item in enumerate(items))
 
 
+def test_items_without_spaces_and_many_passes(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "ITEMS_PER_PASS", 1)
+    benchmark = spark.createDataFrame([(1, "一年有多少个月份呢"), (2, "which of the two rivers is longer")], "item_id long, text string")
+    docs = spark.createDataFrame([(1, "问题:一年有多少个月份呢?十二", 0), (2, "一年很长", 0), (3, "Which of the two rivers is longer?", 0), (3, None, 1)],
+                                 "doc_id long, text string, edits int")
+    found = decontamination.find_leaks(docs, benchmark).collect()
+    assert sorted((row.doc_id, row.item_id, row.edits) for row in found) == [(1, 1, 0), (3, 2, 0)]
+    assert decontamination.drop_leaked(docs, benchmark).count() == 2
+
+
+def test_lines_of_numbers_and_code_stay(spark):
+    lines = ["1234", "9876", "if (a < b)", "if (a > b)", "x = y + 1", "x = y - 7", "}", "}"]
+    docs = spark.createDataFrame([(1, "\n".join(lines))], "doc_id long, text string")
+    assert line_dedup.dedupe_lines(docs).first().n_removed == 0
+
+
 def test_nearly_equal_lines_stay_once(spark):
     line = " ".join(f"word{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(60))
     rows = [(2, f"{line} 17.\nshort one\n{line}"), (1, f"own line of five words\n{line.upper()} 99!"), (3, f"short one\nown line, of five words"),
