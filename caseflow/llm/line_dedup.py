@@ -18,13 +18,14 @@ from pyspark.sql import functions as F
 
 from caseflow.llm.columns import packed
 from caseflow.llm.components import Forest, connected_components
-from caseflow.llm.edits import WORD_BYTES, similarity
+from caseflow.llm.edits import UNSPACED, WORD_BYTES, similarity
 from caseflow.session import cut_lineage
 
 MIN_SIMILARITY = 0.8
-#: Differing bits that are surely found: one less than there are blocks.
-MAX_BITS = 3
-BLOCKS = MAX_BITS + 1
+#: Bits in which fingerprints of similar lines may differ. Fewer than there are blocks are surely
+#: found, more only if they leave a block alone. Beyond eight, unlike lines would be linked by chance.
+MAX_BITS = 8
+BLOCKS = 4
 BLOCK_BITS = 64 // BLOCKS
 #: Lines that one task compares by fingerprint, and that one compares by text.
 GROUP_LINES, PART_LINES = 65_536, 4_096
@@ -32,12 +33,16 @@ GROUP_LINES, PART_LINES = 65_536, 4_096
 #: Lines whose fingerprints are counted together, as each word takes 64 bytes there.
 LINES_AT_ONCE = 1_024
 
-DIGITS = bytes.maketrans(b"123456789", b"000000000")
+#: Sentence punctuation and brackets separate words; signs such as + and < tell lines apart.
+LINE_BYTES = bytes(32 if b < 33 or chr(b) in "!\"'(),.:;?[]`{}" else b for b in range(256))
 
 
 def normalised(line: str) -> list[bytes]:
-    """Lower-case words without punctuation, every digit the same."""
-    return line.lower().encode().translate(WORD_BYTES).translate(DIGITS).split()
+    """Lower-case words, numbers and signs; none if a line has only signs."""
+    if not line.isascii():
+        line = UNSPACED.sub(r" \g<0> ", line)
+    own = line.lower().encode()
+    return own.translate(LINE_BYTES).split() if own.translate(WORD_BYTES).strip() else []
 
 
 def fingerprints(digests: bytes, sizes: np.ndarray) -> list[int]:
