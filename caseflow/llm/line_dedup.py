@@ -22,10 +22,10 @@ from caseflow.llm.edits import UNSPACED, WORD_BYTES, similarity
 from caseflow.session import cut_lineage
 
 MIN_SIMILARITY = 0.8
-#: Bits in which fingerprints of similar lines may differ. Fewer than there are blocks are surely
-#: found, more only if they leave a block alone. Beyond eight, unlike lines would be linked by chance.
-MAX_BITS = 8
-BLOCKS = 4
+#: Differing bits that are surely found: one less than there are blocks. Similar lines often differ
+#: in more, most of all short ones, and then both stay.
+MAX_BITS = 3
+BLOCKS = MAX_BITS + 1
 BLOCK_BITS = 64 // BLOCKS
 #: Lines that one task compares by fingerprint, and that one compares by text.
 GROUP_LINES, PART_LINES = 65_536, 4_096
