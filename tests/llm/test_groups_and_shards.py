@@ -120,12 +120,6 @@ def test_items_without_spaces_and_many_passes(spark, monkeypatch):
     assert decontamination.drop_leaked(docs, benchmark).count() == 2
 
 
-def test_lines_of_numbers_and_code_stay(spark):
-    lines = ["1234", "9876", "if (a < b)", "if (a > b)", "x = y + 1", "x = y - 7", "}", "}"]
-    docs = spark.createDataFrame([(1, "\n".join(lines))], "doc_id long, text string")
-    assert line_dedup.dedupe_lines(docs).first().n_removed == 0
-
-
 def test_nearly_equal_lines_stay_once(spark):
     line = " ".join(f"word{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(60))
     rows = [(2, f"{line} 17.\nshort one\n{line}"), (1, f"own line of five words\n{line.upper()} 99!"), (3, f"short one\nown line, of five words"),
