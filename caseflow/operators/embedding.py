@@ -1,7 +1,7 @@
 """Sentence encoding of documents and requests into unit vectors.
 
 Any encoder `f(list[str]) -> array (n, dim)` can be plugged in; it runs inside
-the executors on Arrow batches through an iterator pandas UDF, so a model is
+the executors on Arrow batches through an iterator UDF, so a model is
 loaded once per Python worker rather than once per row. The default is an
 offline lexical encoder (signed feature hashing of word tokens), which keeps
 the data flow runnable without a neural model; its neighbours are lexical, not
@@ -13,13 +13,15 @@ import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
 
 TOKEN = re.compile(r"\w\w+", re.UNICODE)
+VECTOR = pa.list_(pa.float32())
+#: Texts that the encoder gets at once.
+TEXTS_AT_ONCE = 1_024
 
 
 def hashing_encoder(dim: int = 384) -> Callable[[list], np.ndarray]:
@@ -44,23 +46,27 @@ def hashing_encoder(dim: int = 384) -> Callable[[list], np.ndarray]:
     return encode
 
 
+def encoded(encoder: Callable[[list], np.ndarray], texts: pa.Array) -> pa.Array:
+    """The vectors of some texts, which never become Python numbers; NULL for a NULL text."""
+    given = texts.is_valid()
+    known = texts.filter(given).to_pylist()
+    if not known:
+        return pa.nulls(len(texts), VECTOR)
+    vectors = np.asarray(encoder(known), np.float32)
+    ends = np.cumsum(np.r_[0, given.to_numpy(zero_copy_only=False)]) * vectors.shape[1]
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(vectors.ravel()), mask=texts.is_null())
+
+
 def embed_column(text: Column | str, encoder_factory: Callable[[], Callable] | None = None) -> Column:
     """An array<float> column with the encoding of `text` (NULL text gives NULL)."""
     factory = encoder_factory or hashing_encoder
 
-    @pandas_udf("array<float>")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("array<float>")
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         enc = factory()
-        for s in batches:
-            mask = s.notna().to_numpy()
-            vecs = enc([t for t in s[mask]]) if mask.any() else np.zeros((0, 1), dtype=np.float32)
-            out = [None] * len(s)
-            j = 0
-            for i, m in enumerate(mask):
-                if m:
-                    out[i] = vecs[j].astype(np.float32).tolist()
-                    j += 1
-            yield pd.Series(out)
+        for texts in batches:
+            parts = [encoded(enc, texts.slice(low, TEXTS_AT_ONCE)) for low in range(0, len(texts), TEXTS_AT_ONCE)]
+            yield pa.concat_arrays(parts) if parts else pa.array([], VECTOR)
 
     t = F.col(text) if isinstance(text, str) else text
     return encode(t)

@@ -5,6 +5,7 @@ import datetime as dt
 import numpy as np
 
 from caseflow.operators import retrieval as R
+from caseflow.operators.embedding import embed_column
 from caseflow.plans.retrieval_jobs import extend_case_index, open_case_index
 
 
@@ -50,3 +51,22 @@ def test_saved_index_grows_without_repeats(spark, scratch):
     asked = _frame(spark, np.eye(9, dtype=np.float32)[2:3], "query_id").selectExpr("*", "timestamp'2024-02-15' AS asked")
     hits = R.exact_top_k(asked, found, k=9, asked_at="asked", known_at="closed_at").orderBy("rank").collect()
     assert [row.doc_id for row in hits] == [1, 3, 4, 6, 7]
+
+
+def test_centers_are_sought_without_copying_rows(spark):
+    """Rows keep all their columns, as only the cells' numbers are computed outside the table."""
+    points = _frame(spark, np.eye(4, dtype=np.float32), "doc_id").selectExpr("*", "doc_id * 2 AS at")
+    found = R.nearest_cells(points, np.eye(4, dtype=np.float32)[::-1].copy(), 1)
+    assert {(row.doc_id, row["at"], row.cell) for row in found.collect()} == {(i, 2 * i, 3 - i) for i in range(4)}
+
+
+def test_encoder_gets_few_texts_at_once(spark):
+    def factory():
+        def encode(texts):
+            assert len(texts) <= 1_024
+            return np.array([[len(text), 1] for text in texts], np.float32)
+        return encode
+
+    texts = spark.range(0, 5000, 1, 1).selectExpr("id", "if(id % 7 = 0, NULL, repeat('a', int(id % 50))) AS text")
+    found = texts.select("id", embed_column("text", factory).alias("vector")).collect()
+    assert all(row.vector == (None if row.id % 7 == 0 else [row.id % 50, 1]) for row in found) and len(found) == 5000
