@@ -3,6 +3,7 @@
 import datetime as dt
 
 import numpy as np
+import pyarrow as pa
 
 from caseflow.operators import retrieval as R
 from caseflow.operators.embedding import embed_column
@@ -31,6 +32,21 @@ def test_blocks_do_not_change_the_result(spark, monkeypatch):
     assert got == {(q, r + 1): d for q in range(11) for r, d in enumerate(np.argsort(far[q])[:5])}
 
 
+def test_a_block_is_compared_in_small_parts(monkeypatch):
+    """A task never holds all documents of its block in double precision, and still finds the exact neighbours."""
+    rng, sizes, matrix = np.random.default_rng(5), [], R._matrix
+    monkeypatch.setattr(R, "_matrix", lambda vectors, *kind: sizes.append(len(vectors)) or matrix(vectors, *kind))
+    docs, queries = (1_000 + rng.normal(size=(n, 5)).astype(np.float32) for n in (9_000, 300))
+    docs[4_000:8_000] = docs[:4_000]
+    found = R._nearest_of_block(3)(*(pa.table({name: np.arange(len(rows)), "embedding": list(rows)})
+                                     for name, rows in (("query_id", queries), ("doc_id", docs))))
+    far = np.sqrt(((docs[None].astype(float) - queries[:, None]) ** 2).sum(axis=2))
+    nearest = np.argsort(far, axis=1, kind="stable")[:, :3]
+    assert found["doc_id"].to_numpy().reshape(-1, 3).tolist() == nearest.tolist()
+    assert found["distance"].to_numpy().reshape(-1, 3).tolist() == np.take_along_axis(far, nearest, 1).tolist()
+    assert max(sizes) <= 2_048
+
+
 def test_search_without_rows(spark):
     docs, none = _frame(spark, np.ones((2, 4), np.float32), "doc_id"), "bigint, embedding array<float>"
     for search in (R.exact_top_k, R.approx_top_k):
