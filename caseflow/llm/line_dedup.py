@@ -32,6 +32,10 @@ GROUP_LINES, PART_LINES = 65_536, 4_096
 #: Lines whose fingerprints are counted together, as each word takes 64 bytes there.
 LINES_AT_ONCE = 1_024
 
+#: Two ways to deal a mark's bits to BLOCKS blocks: side by side, and in turn. Near marks agree in a block of each.
+SIDE_BY_SIDE = [(2**BLOCK_BITS - 1) << i * BLOCK_BITS for i in range(BLOCKS)]
+IN_TURN = [sum(1 << bit for bit in range(i, 64, BLOCKS)) for i in range(BLOCKS)]
+
 DIGITS = bytes.maketrans(b"123456789", b"000000000")
 
 
@@ -146,14 +150,29 @@ def similar_lines(rows: pd.DataFrame, min_similarity: float) -> pd.DataFrame:
     return pd.DataFrame({"a": hashes[linked], "b": hashes[roots[linked]]})
 
 
+def meeting_places(lines: DataFrame, blocks: list[int]) -> DataFrame:
+    """`lines` with a component of at most PART_LINES lines as they are, others once for each block of their mark.
+
+    There `component` stands for the lines of the component that agree in that block. Near marks agree
+    in one, so near lines still meet, and a line has BLOCKS copies however large its component is."""
+    large = lines.groupBy("component").count().where(F.col("count") > PART_LINES)
+    masks = np.array(blocks, np.uint64).view(np.int64).tolist()
+    dealt = F.array(*(F.xxhash64("component", F.lit(i), F.col("mark").bitwiseAND(F.lit(mask))) for i, mask in enumerate(masks)))
+    places = F.when(F.col("count").isNull(), F.array("component")).otherwise(dealt)
+    return lines.join(F.broadcast(large), "component", "left").select(
+        F.explode(places).alias("component"), *[name for name in lines.columns if name != "component"])
+
+
 def verified_links(lines: DataFrame, small_groups: int, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
     """(a, b) for `lines` (component, line_hash, mark, line) whose words are similar enough.
 
-    A component may be of any size: a large one is cut into parts, and each task compares two
-    parts. Small ones are compared many to a task, each within itself."""
-    parts = lines.groupBy("component").agg(F.ceil(F.count("*") / PART_LINES).cast("int").alias("parts"))
-    own = F.pmod(F.xxhash64("line_hash"), F.col("parts")).cast("int")
-    rows = lines.join(parts, "component").withColumn("own", own).withColumn(
+    A component may be of any size: of a large one, only lines that agree in a block of their marks are
+    compared, and if those are many, only such that also agree in a block of the other kind. What is still
+    large is cut into parts, and each task compares two parts. Small ones are compared many to a task."""
+    lines = meeting_places(meeting_places(lines, SIDE_BY_SIDE), IN_TURN)
+    parts = lines.groupBy("component").agg(F.ceil(F.count("*") / PART_LINES).cast("int").alias("parts")).where("parts > 1")
+    rows = lines.join(F.broadcast(parts), "component", "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
+    rows = rows.withColumn("own", F.pmod(F.xxhash64("line_hash"), F.col("parts")).cast("int")).withColumn(
         "other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     large = F.col("parts") > 1
     group = F.when(large, F.col("component")).otherwise(F.pmod(F.xxhash64("component"), F.lit(small_groups)))
@@ -190,6 +209,7 @@ def dedupe_lines(docs: DataFrame, min_similarity: float = MIN_SIMILARITY,
     found = keyed.join(asked, keyed["doc_id"].eqNullSafe(asked["doc_id"]) & (keyed["text_hash"] == asked["text_hash"])).select(
         F.split("text", "\n").alias("lines"), F.explode("asked").alias("line")).select(
         "line.component", "line.line_hash", "line.mark", F.get("lines", F.col("line.line_no")).alias("line"))
+    found = cut_lineage(found, "candidate-texts")  # read several times, to count lines and to compare them
     groups = connected_components(verified_links(found, 1 + near.count() // PART_LINES, min_similarity))
     # Only lines that come again, as they are or nearly, have anything to lose.
     again = distinct.join(groups, distinct["line_hash"] == groups["node"], "left").where("times > 1 or node is not null")

@@ -4,7 +4,6 @@ import random
 
 import numpy as np
 import xxhash
-from pyspark.sql import functions as F
 
 import corpus_pipeline
 from caseflow.llm import decontamination, line_dedup, mixing, near_duplicates, shards
@@ -189,3 +188,18 @@ def test_a_reused_slot_map_keeps_every_document(spark):
     for shard in range(4):
         own = sorted(row.slot for row in first if row.shard == shard)
         assert own == list(range(len(own))) and len(own) > 150
+
+
+def test_lines_of_a_large_component_are_copied_a_fixed_number_of_times(spark, monkeypatch):
+    """The lines are made up: marks form a chain whose neighbours differ in one bit."""
+    rows = [(1, i, 2**i - 1, f"the same nine words and then one more {i % 3}") for i in range(60)]
+    lines = spark.createDataFrame(rows, "component long, line_hash long, mark long, line string")
+
+    def groups():
+        return {(row.node, row.component) for row in connected_components(line_dedup.verified_links(lines, 2)).collect()}
+
+    whole = groups()
+    monkeypatch.setattr(line_dedup, "PART_LINES", 4)
+    for blocks in (line_dedup.SIDE_BY_SIDE, line_dedup.IN_TURN):
+        assert line_dedup.meeting_places(lines, blocks).count() == line_dedup.BLOCKS * len(rows)
+    assert groups() == whole and len(whole) == len(rows)
